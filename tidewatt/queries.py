@@ -16,7 +16,7 @@ from tidewatt.functions.instants import local_date, minutes_between
 from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
-from tidewatt.plans import curation, summaries
+from tidewatt.plans import curation, quality, summaries
 from tidewatt.sources.tables import read_table, read_telemetry
 
 
@@ -213,3 +213,92 @@ def peak_interval_per_household(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_unique_devices_daily(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.approx_unique_devices_daily(interval_dataset(spark, folder))
+
+
+# -- data quality ---------------------------------------------------------------------------
+
+
+def _classified(spark: SparkSession, folder: str) -> DataFrame:
+    telemetry, devices, _ = _inputs(spark, folder)
+    return curation.classify(telemetry, devices)
+
+
+def reject_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reject_rate_by_day(_classified(spark, folder))
+
+
+def unknown_device_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_device_ids(reject_unknown_devices(spark, folder))
+
+
+def inactive_device_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.inactive_device_counts(reject_inactive_devices(spark, folder), read_table(spark, folder, "devices"))
+
+
+def value_outliers(spark: SparkSession, folder: str, max_kwh: float = 50.0) -> DataFrame:
+    return quality.value_outliers(fill_missing_values(spark, folder), max_kwh)
+
+
+def null_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_key_audit(interval_dataset(spark, folder))
+
+
+def wrong_household_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.wrong_household_readings(active_device_readings(spark, folder), read_table(spark, folder, "devices"))
+
+
+def readings_lost_to_invalid_latest(spark: SparkSession, folder: str) -> DataFrame:
+    telemetry, devices, _ = _inputs(spark, folder)
+    return quality.readings_lost_to_invalid_latest(telemetry, devices)
+
+
+def unit_mix_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unit_mix_report(read_telemetry(spark, folder))
+
+
+def correction_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.correction_summary_daily(read_telemetry(spark, folder))
+
+
+def ingestion_lag_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ingestion_lag_by_device(read_telemetry(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(read_telemetry(spark, folder))
+
+
+def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_lag_quantiles(read_telemetry(spark, folder))
+
+
+def approx_distinct_readings_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_distinct_readings_daily(read_telemetry(spark, folder))
+
+
+def interval_bounds_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.interval_bounds_check(read_telemetry(spark, folder))
+
+
+def missing_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.missing_intervals(interval_dataset(spark, folder))
+
+
+def device_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.device_day_completeness(interval_dataset(spark, folder))
+
+
+def orphan_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_devices(read_table(spark, folder, "devices"), read_table(spark, folder, "households"))
+
+
+def households_without_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.households_without_readings(read_table(spark, folder, "households"), interval_dataset(spark, folder))
+
+
+def silent_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.silent_active_devices(read_table(spark, folder, "devices"), interval_dataset(spark, folder))
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(read_table(spark, folder, "households"), read_table(spark, folder, "devices"))
