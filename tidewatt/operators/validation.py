@@ -70,13 +70,13 @@ def _with_activity(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def known_device_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings whose device id is registered, each once."""
     lookup = device_activity(devices).select("device_id")
-    return readings.join(lookup, "device_id", "left_semi")
+    return readings.join(lookup, "device_id", "left_semi").select(*readings.columns)
 
 
 def reject_unknown_devices(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings whose device id is not registered; a null id never is."""
     lookup = device_activity(devices).select("device_id")
-    return readings.join(lookup, "device_id", "left_anti").withColumn(
+    return readings.join(lookup, "device_id", "left_anti").select(*readings.columns).withColumn(
         "rejected_reason", F.lit(REASON_UNKNOWN_DEVICE)
     )
 
@@ -84,13 +84,13 @@ def reject_unknown_devices(readings: DataFrame, devices: DataFrame) -> DataFrame
 def active_device_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Registered-device readings whose device has at least one active registry row."""
     active = device_activity(devices).filter("active").select("device_id")
-    return readings.join(active, "device_id", "left_semi")
+    return readings.join(active, "device_id", "left_semi").select(*readings.columns)
 
 
 def reject_inactive_devices(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Registered-device readings whose device has no active registry row."""
     inactive = device_activity(devices).filter(~F.col("active")).select("device_id")
-    return readings.join(inactive, "device_id", "left_semi").withColumn(
+    return readings.join(inactive, "device_id", "left_semi").select(*readings.columns).withColumn(
         "rejected_reason", F.lit(REASON_INACTIVE_DEVICE)
     )
 

@@ -95,15 +95,15 @@ def duplicate_groups(telemetry: DataFrame) -> DataFrame:
     Adds ``version_count`` (lines in the group) and ``is_latest``.
     """
     groups = (
-        telemetry.groupBy("reading_id")
+        telemetry.groupBy(F.col("reading_id").alias("_g_reading_id"))
         .agg(F.count(F.lit(1)).alias("version_count"), seq_of_key(F.max(version_key())).alias("_winner_seq"))
         .filter(F.col("version_count") > 1)
     )
-    joined = telemetry.join(groups, telemetry["reading_id"].eqNullSafe(groups["reading_id"]), "inner")
+    joined = telemetry.join(groups, F.col("reading_id").eqNullSafe(F.col("_g_reading_id")), "inner")
     return joined.select(
-        *[telemetry[c] for c in TELEMETRY_COLUMNS],
+        *TELEMETRY_COLUMNS,
         F.col("version_count"),
-        (telemetry["ingest_seq"] == F.col("_winner_seq")).alias("is_latest"),
+        (F.col("ingest_seq") == F.col("_winner_seq")).alias("is_latest"),
     )
 
 
@@ -148,10 +148,10 @@ def superseded_version_kinds(telemetry: DataFrame) -> DataFrame:
     The compared columns must all be equal to the latest's, nulls equal and
     NaN equal to NaN (Spark's equality already treats NaN as equal to NaN).
     """
-    winners = winning_lines(telemetry)
+    winners = winning_lines(telemetry).withColumnRenamed("reading_id", "_w_reading_id")
     lines = telemetry.join(
-        winners, telemetry["reading_id"].eqNullSafe(winners["reading_id"]), "inner"
-    ).select(*[telemetry[c] for c in ["ingest_seq", "reading_id"] + _COMPARED], "winning_ingest_seq")
+        winners, F.col("reading_id").eqNullSafe(F.col("_w_reading_id")), "inner"
+    ).select("ingest_seq", "reading_id", *_COMPARED, "winning_ingest_seq")
     older = lines.filter(F.col("ingest_seq") != F.col("winning_ingest_seq"))
     latest = lines.filter(F.col("ingest_seq") == F.col("winning_ingest_seq")).select(
         F.col("ingest_seq").alias("latest_ingest_seq"), *[F.col(c).alias(f"_l_{c}") for c in _COMPARED]
