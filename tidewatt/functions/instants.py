@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 instant that already names its offset: 'Z', '+13:00', '-0500'.
-_HAS_OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -25,15 +22,20 @@ def parse_instant(text: Column | str, label: str = "instant") -> Column:
     """Parse ISO-8601 text to a timestamp; zone-less text is read as UTC.
 
     Null text gives null. Text that is not an instant fails the job rather
-    than silently becoming null.
+    than silently becoming null. Whether the text names an offset ('Z',
+    '+13:00', '-05:00') is decided from the part after the date with plain
+    character tests, which stay cheap inside generated code.
     """
     text = _col(text)
-    with_zone = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
-    parsed = F.try_to_timestamp(with_zone)
+    after_date = F.substring(text, 11, 64)
+    zoned = (
+        after_date.contains("Z") | after_date.contains("z") | after_date.contains("+") | after_date.contains("-")
+    )
+    parsed = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparsable {label}: "), text)),
-    ).otherwise(parsed).cast("timestamp")
+    ).otherwise(parsed)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

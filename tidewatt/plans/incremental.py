@@ -1,0 +1,179 @@
+"""Applying a later delivery of telemetry lines to curated results already built.
+
+Only readings the delivery names are recomputed. Every version of those
+readings (stored lines plus the delivery) is classified again with the same
+rules as a full build, so a reading whose latest version changes loses its
+old curated row even when the new version is set aside. Rows of untouched
+readings are carried over unchanged. The daily summary is recomputed only for
+household-days that held a touched reading before or after the delivery.
+
+Every step is a recomputation of a function of all lines seen so far, never an
+increment, so applying the same delivery twice gives the same tables.
+
+The touched-id set is one row per reading in the delivery; the joins against
+it are null-safe so that lines without a reading id (which form one group)
+are handled like any other reading. Spark broadcasts that set when it is
+small and shuffles it otherwise.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewatt import DEFAULT_ZONE
+from tidewatt.operators import versions
+from tidewatt.plans import curation, summaries
+from tidewatt.sources.schemas import DAILY_SUMMARY_COLUMNS, INTERVAL_COLUMNS, REJECT_COLUMNS, TELEMETRY_COLUMNS
+
+
+@dataclass(frozen=True)
+class CuratedState:
+    """Everything a later delivery is applied to: lines seen so far and their results."""
+
+    lines: DataFrame
+    intervals: DataFrame
+    rejects: DataFrame
+    summary: DataFrame
+
+
+def touched_ids(delivery: DataFrame) -> DataFrame:
+    """The distinct reading ids of a delivery (null included), as ``_touched_id``."""
+    return delivery.select(F.col("reading_id").alias("_touched_id")).distinct()
+
+
+def _touching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return df.join(ids, df["reading_id"].eqNullSafe(ids["_touched_id"]), how).select(*df.columns)
+
+
+def merge_latest(stored_latest: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The latest-version table after a delivery: superseded readings replaced, new ones added.
+
+    Readings the delivery does not name keep their stored row; for the others
+    the stored latest row competes with the delivered versions under the
+    usual ordering, so a replay that is not later loses or ties as it should.
+    """
+    ids = touched_ids(delivery)
+    kept = _touching(stored_latest, ids, "left_anti")
+    contenders = _touching(stored_latest, ids, "left_semi").unionByName(delivery.select(*TELEMETRY_COLUMNS))
+    return kept.unionByName(versions.latest_readings(contenders))
+
+
+def build_state(
+    lines: DataFrame,
+    devices: DataFrame,
+    households: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    run_at: dt.datetime | Column | None = None,
+) -> CuratedState:
+    """A full build over ``lines``: the state later deliveries are applied to."""
+    classified = curation.classify(lines, devices)
+    intervals = curation.interval_dataset_from_classified(classified, devices, households, zone)
+    return CuratedState(
+        lines=lines.select(*TELEMETRY_COLUMNS),
+        intervals=intervals,
+        rejects=curation.rejected_records_from_classified(classified, run_at),
+        summary=summaries.daily_summary(intervals),
+    )
+
+
+def _household_days(intervals: DataFrame) -> DataFrame:
+    return (
+        intervals.filter(F.col("household_id").isNotNull() & F.col("report_date").isNotNull())
+        .select(F.col("household_id").alias("_t_household"), F.col("report_date").alias("_t_date"))
+        .distinct()
+    )
+
+
+def apply_delivery(
+    state: CuratedState,
+    delivery: DataFrame,
+    devices: DataFrame,
+    households: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    run_at: dt.datetime | Column | None = None,
+) -> CuratedState:
+    """The state after a later delivery, recomputing only what it touches."""
+    delivery = delivery.select(*TELEMETRY_COLUMNS)
+    ids = touched_ids(delivery)
+    lines = state.lines.unionByName(delivery)
+    touched_lines = _touching(state.lines, ids, "left_semi").unionByName(delivery)
+
+    classified = curation.classify(touched_lines, devices)
+    new_intervals = curation.interval_dataset_from_classified(classified, devices, households, zone)
+    new_rejects = curation.rejected_records_from_classified(classified, run_at)
+
+    old_intervals = _touching(state.intervals, ids, "left_semi")
+    intervals = _touching(state.intervals, ids, "left_anti").unionByName(new_intervals.select(*INTERVAL_COLUMNS))
+    rejects = _touching(state.rejects, ids, "left_anti").unionByName(new_rejects.select(*REJECT_COLUMNS))
+
+    days = _household_days(old_intervals).unionByName(_household_days(new_intervals)).distinct()
+    on_days = (F.col("household_id") == F.col("_t_household")) & (F.col("report_date") == F.col("_t_date"))
+    recomputed = summaries.daily_summary(intervals.join(days, on_days, "left_semi"))
+    summary_days = (F.col("household_id") == F.col("_t_household")) & (F.col("local_date") == F.col("_t_date"))
+    summary = state.summary.join(days, summary_days, "left_anti").unionByName(
+        recomputed.select(*DAILY_SUMMARY_COLUMNS)
+    )
+    return CuratedState(lines=lines, intervals=intervals, rejects=rejects, summary=summary)
+
+
+def changed_household_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Household-days whose summary row was added, removed or changed between two summaries."""
+    b = before.select(
+        "household_id",
+        "local_date",
+        F.col("total_consumption_kwh").alias("before_kwh"),
+        F.col("record_count").alias("before_count"),
+        F.col("unique_devices").alias("_before_devices"),
+        F.lit(True).alias("_in_before"),
+    )
+    a = after.select(
+        "household_id",
+        "local_date",
+        F.col("total_consumption_kwh").alias("after_kwh"),
+        F.col("record_count").alias("after_count"),
+        F.col("unique_devices").alias("_after_devices"),
+        F.lit(True).alias("_in_after"),
+    )
+    joined = b.join(a, ["household_id", "local_date"], "full_outer")
+    change = (
+        F.when(F.col("_in_before").isNull(), F.lit("added"))
+        .when(F.col("_in_after").isNull(), F.lit("removed"))
+        .when(
+            ~F.col("before_kwh").eqNullSafe(F.col("after_kwh"))
+            | ~F.col("before_count").eqNullSafe(F.col("after_count"))
+            | ~F.col("_before_devices").eqNullSafe(F.col("_after_devices")),
+            F.lit("changed"),
+        )
+    )
+    return joined.select(
+        "household_id",
+        "local_date",
+        change.alias("change"),
+        "before_kwh",
+        "after_kwh",
+        "before_count",
+        "after_count",
+    ).filter(F.col("change").isNotNull())
+
+
+def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per local date: summed daily totals before and after a delivery, and the change."""
+
+    def per_date(summary: DataFrame, name: str) -> DataFrame:
+        return summary.groupBy("local_date").agg(
+            summaries.round_energy(summaries.exact_sum("total_consumption_kwh")).alias(name)
+        )
+
+    joined = per_date(before, "before_kwh").join(per_date(after, "after_kwh"), "local_date", "full_outer")
+    before_kwh = F.coalesce(F.col("before_kwh"), F.lit(0.0))
+    after_kwh = F.coalesce(F.col("after_kwh"), F.lit(0.0))
+    return joined.select(
+        "local_date",
+        before_kwh.alias("before_kwh"),
+        after_kwh.alias("after_kwh"),
+        summaries.round_energy(after_kwh - before_kwh).alias("delta_kwh"),
+    )
