@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
 from tidewatt.operators import versions
 from tidewatt.plans import curation, summaries
+from tidewatt.sources import sinks
 from tidewatt.sources.schemas import DAILY_SUMMARY_COLUMNS, INTERVAL_COLUMNS, REJECT_COLUMNS, TELEMETRY_COLUMNS
 
 
@@ -177,3 +178,10 @@ def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
         after_kwh.alias("after_kwh"),
         summaries.round_energy(after_kwh - before_kwh).alias("delta_kwh"),
     )
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new snapshot table under the shared folder and return it read back."""
+    path = sinks.work_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -16,7 +16,9 @@ from tidewatt.functions.instants import local_date, minutes_between
 from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
-from tidewatt.plans import curation, quality, summaries
+from tidewatt.plans import batch, curation, incremental, quality, summaries
+from tidewatt.sources import files, sinks
+from tidewatt.sources.schemas import INTERVAL
 from tidewatt.sources.tables import read_table, read_telemetry
 
 
@@ -302,3 +304,105 @@ def silent_active_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_dimension_keys(read_table(spark, folder, "households"), read_table(spark, folder, "devices"))
+
+
+# -- files in and out -----------------------------------------------------------------------
+
+
+def scan_telemetry_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw JSON Lines delivery parsed into typed telemetry; ``ingest_seq`` is the line number."""
+    return files.parse_telemetry_lines(read_table(spark, folder, "telemetry_lines"))
+
+
+def write_interval_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows written as headed CSV to a new output folder and read back."""
+    path = sinks.work_folder(spark, "interval-csv")
+    sinks.write_interval_csv(interval_dataset(spark, folder), path)
+    return sinks.read_interval_csv(spark, path)
+
+
+def write_rejects_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit table written as CSV, one folder per reject kind, and read back."""
+    path = sinks.work_folder(spark, "rejects-csv")
+    sinks.write_rejects_by_kind(rejected_records(spark, folder), path)
+    return sinks.read_rejects_by_kind(spark, path)
+
+
+def partitioned_interval_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows written partitioned by ``report_date`` and read back whole."""
+    path = sinks.work_folder(spark, "intervals-by-date")
+    sinks.write_partitioned(interval_dataset(spark, folder), path, "report_date")
+    return sinks.read_partitioned(spark, path, INTERVAL, "report_date")
+
+
+def lines_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job fed by the raw JSON Lines delivery; returns the written daily summary."""
+    telemetry = scan_telemetry_jsonl(spark, folder)
+    output = sinks.work_folder(spark, "lines-job")
+    paths = batch.write_outputs(
+        spark,
+        telemetry,
+        read_table(spark, folder, "devices"),
+        read_table(spark, folder, "households"),
+        output,
+        run_at=as_of_instant(telemetry),
+    )
+    return batch.read_summary(spark, paths)
+
+
+# -- later deliveries -----------------------------------------------------------------------
+
+
+def merge_telemetry_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored latest-version table after the later delivery is merged into it."""
+    path = sinks.work_folder(spark, "latest")
+    versions.latest_readings(read_telemetry(spark, folder)).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    merged = incremental.merge_latest(stored, read_telemetry(spark, folder, "telemetry_updates"))
+    return incremental.publish(spark, merged, "latest")
+
+
+def _stored_build(spark: SparkSession, folder: str) -> incremental.CuratedState:
+    """A full build over the first delivery, written out as later deliveries find it."""
+    telemetry, devices, households = _inputs(spark, folder)
+    output = sinks.work_folder(spark, "base-build")
+    paths = batch.write_outputs(spark, telemetry, devices, households, output, run_at=as_of_instant(telemetry))
+    return incremental.CuratedState(
+        lines=telemetry,
+        intervals=batch.read_intervals(spark, paths),
+        rejects=batch.read_rejects(spark, paths),
+        summary=batch.read_summary(spark, paths),
+    )
+
+
+def _after_updates(spark: SparkSession, folder: str) -> tuple[incremental.CuratedState, incremental.CuratedState]:
+    _, devices, households = _inputs(spark, folder)
+    before = _stored_build(spark, folder)
+    updates = read_telemetry(spark, folder, "telemetry_updates")
+    after = incremental.apply_delivery(before, updates, devices, households, run_at=as_of_instant(updates))
+    return before, after
+
+
+def incremental_interval_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    _, after = _after_updates(spark, folder)
+    return incremental.publish(spark, after.intervals, "intervals")
+
+
+def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    _, after = _after_updates(spark, folder)
+    return incremental.publish(spark, after.summary, "summary")
+
+
+def incremental_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    _, after = _after_updates(spark, folder)
+    return incremental.publish(spark, after.rejects, "rejects")
+
+
+def changed_household_days(spark: SparkSession, folder: str) -> DataFrame:
+    before, after = _after_updates(spark, folder)
+    return incremental.changed_household_days(before.summary, after.summary)
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    before, after = _after_updates(spark, folder)
+    return incremental.correction_impact(before.summary, after.summary)

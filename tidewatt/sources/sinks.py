@@ -44,9 +44,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def _csv_writer(df: DataFrame):
+    # Spark trims text on CSV write by default; curated text keeps its spaces.
     return (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")
@@ -57,6 +60,8 @@ def _csv_reader(spark: SparkSession, schema):
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
@@ -104,13 +109,36 @@ def read_partitioned(spark: SparkSession, path: str, schema, column: str) -> Dat
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders they wrote in the same run."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that this run made with ``work_folder``."""
+    if not path.startswith(shared_folder(spark) + "/"):
+        raise ValueError(f"not a work folder of this session: {path}")
+    remove_folder(spark, path)
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI path as a plain local path; other paths unchanged."""
     return path[len("file:"):] if path.startswith("file:") else path
