@@ -59,10 +59,20 @@ def merge_latest(stored_latest: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     ids = touched_ids(delivery)
     kept = _touching(stored_latest, ids, "left_anti")
-    contenders = _touching(stored_latest, ids, "left_semi").unionByName(delivery.select(*TELEMETRY_COLUMNS))
+    contenders = _new_lines(_touching(stored_latest, ids, "left_semi"), delivery.select(*TELEMETRY_COLUMNS))
     return kept.unionByName(versions.latest_readings(contenders))
 
 
+def _new_lines(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``stored`` plus the delivered lines it does not already hold (same ``ingest_seq``).
+
+    A line is identified by its delivery position, so a delivery applied a
+    second time adds nothing. Both sides are limited to touched readings.
+    """
+    fresh = delivery.join(stored.select(F.col("ingest_seq").alias("_seen")), F.col("ingest_seq") == F.col("_seen"), "left_anti")
+    return stored.unionByName(fresh.dropDuplicates(["ingest_seq"]))
+
+
 def build_state(
     lines: DataFrame,
     devices: DataFrame,
@@ -100,8 +110,9 @@ def apply_delivery(
     """The state after a later delivery, recomputing only what it touches."""
     delivery = delivery.select(*TELEMETRY_COLUMNS)
     ids = touched_ids(delivery)
-    lines = state.lines.unionByName(delivery)
-    touched_lines = _touching(state.lines, ids, "left_semi").unionByName(delivery)
+    stored_touched = _touching(state.lines, ids, "left_semi")
+    touched_lines = _new_lines(stored_touched, delivery)
+    lines = _touching(state.lines, ids, "left_anti").unionByName(touched_lines)
 
     classified = curation.classify(touched_lines, devices)
     new_intervals = curation.interval_dataset_from_classified(classified, devices, households, zone)

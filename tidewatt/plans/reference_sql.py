@@ -143,3 +143,17 @@ FROM tagged
 
 
 REJECTED_RECORDS_SQL = rejected_records_sql()
+
+
+# Both deliveries as one set of lines (the later one has the larger ingest_seq values).
+COMBINED_SOURCE = "(SELECT * FROM telemetry UNION ALL BY NAME SELECT * FROM telemetry_updates)"
+
+LATEST_READINGS_SQL = with_ctes(lines_cte(), RANKED_CTE) + f"SELECT {TELEMETRY_SELECT} FROM ranked WHERE is_latest\n"
+
+COMBINED_INTERVAL_DATASET_SQL = curated_prefix(COMBINED_SOURCE) + f"SELECT {INTERVAL_SELECT} FROM curated\n"
+
+COMBINED_DAILY_SUMMARY_SQL = daily_summary_sql(COMBINED_SOURCE)
+
+COMBINED_LATEST_READINGS_SQL = (
+    with_ctes(lines_cte(COMBINED_SOURCE), RANKED_CTE) + f"SELECT {TELEMETRY_SELECT} FROM ranked WHERE is_latest\n"
+)
