@@ -19,6 +19,7 @@ small and shuffles it otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,8 +107,15 @@ def apply_delivery(
     households: DataFrame,
     zone: str = DEFAULT_ZONE,
     run_at: dt.datetime | Column | None = None,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> CuratedState:
-    """The state after a later delivery, recomputing only what it touches."""
+    """The state after a later delivery, recomputing only what it touches.
+
+    ``materialize(df, name)``, when given, stores an intermediate result (for
+    example as a table in the shared folder) and returns it read back; the
+    classification of the touched lines, used by the curated rows, the audit
+    table and the summary, then runs once.
+    """
     delivery = delivery.select(*TELEMETRY_COLUMNS)
     ids = touched_ids(delivery)
     stored_touched = _touching(state.lines, ids, "left_semi")
@@ -115,6 +123,8 @@ def apply_delivery(
     lines = _touching(state.lines, ids, "left_anti").unionByName(touched_lines)
 
     classified = curation.classify(touched_lines, devices)
+    if materialize is not None:
+        classified = materialize(classified, "classified")
     new_intervals = curation.interval_dataset_from_classified(classified, devices, households, zone)
     new_rejects = curation.rejected_records_from_classified(classified, run_at)
 

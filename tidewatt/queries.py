@@ -379,7 +379,14 @@ def _after_updates(spark: SparkSession, folder: str) -> tuple[incremental.Curate
     _, devices, households = _inputs(spark, folder)
     before = _stored_build(spark, folder)
     updates = read_telemetry(spark, folder, "telemetry_updates")
-    after = incremental.apply_delivery(before, updates, devices, households, run_at=as_of_instant(updates))
+    after = incremental.apply_delivery(
+        before,
+        updates,
+        devices,
+        households,
+        run_at=as_of_instant(updates),
+        materialize=lambda df, name: incremental.publish(spark, df, name),
+    )
     return before, after
 
 

@@ -145,6 +145,16 @@ class StoredCuration:
                 sinks.remove_folder(self.spark, self._snapshot_path(old))
         self._written = self._written[-KEEP_SNAPSHOTS:]
 
+    def _materializer(self, batch_id: int) -> Callable[[DataFrame, str], DataFrame]:
+        """Stores intermediate tables of one micro-batch inside its own snapshot folder."""
+
+        def materialize(df: DataFrame, name: str) -> DataFrame:
+            path = f"{self._snapshot_path(batch_id)}/_work_{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        return materialize
+
     def seed(self, telemetry: DataFrame, batch_id: int = -1) -> None:
         """Store a batch build over ``telemetry`` as the snapshot streamed batches start from."""
         self.apply(telemetry, batch_id)
@@ -165,7 +175,9 @@ class StoredCuration:
         else:
             delivery = self._empty(self._line_schema())
         before, latest = self.state(before=batch_id)
-        after = incremental.apply_delivery(before, delivery, self.devices, self.households, self.zone, self.run_at)
+        after = incremental.apply_delivery(
+            before, delivery, self.devices, self.households, self.zone, self.run_at, self._materializer(batch_id)
+        )
         self._write_snapshot(batch_id, after, incremental.merge_latest(latest, delivery))
 
     def batch_writer(self) -> Callable[[DataFrame, int], None]:
