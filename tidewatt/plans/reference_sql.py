@@ -157,3 +157,12 @@ COMBINED_DAILY_SUMMARY_SQL = daily_summary_sql(COMBINED_SOURCE)
 COMBINED_LATEST_READINGS_SQL = (
     with_ctes(lines_cte(COMBINED_SOURCE), RANKED_CTE) + f"SELECT {TELEMETRY_SELECT} FROM ranked WHERE is_latest\n"
 )
+
+# The households extract as typed rows: ISO date text becomes a date.
+HOUSEHOLDS_TYPED_SQL = """SELECT household_id, region, CAST(installation_date AS DATE) AS installation_date,
+       has_solar, has_battery, has_ev_charger
+FROM households
+"""
+
+# The devices extract as it is: every column is text.
+DEVICES_SQL = "SELECT device_id, household_id, device_type, register_unit, status FROM devices\n"
