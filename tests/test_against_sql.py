@@ -21,6 +21,8 @@ CASES = {
     "incremental_daily_summary": (Q.incremental_daily_summary, R.COMBINED_DAILY_SUMMARY_SQL),
     "incremental_rejected_records": (Q.incremental_rejected_records, None),
     "merge_telemetry_updates": (Q.merge_telemetry_updates, R.COMBINED_LATEST_READINGS_SQL),
+    "scan_telemetry_jsonl": (Q.scan_telemetry_jsonl, R.SCANNED_LINES_SQL),
+    "lines_end_to_end": (Q.lines_end_to_end, R.LINES_DAILY_SUMMARY_SQL),
 }
 
 

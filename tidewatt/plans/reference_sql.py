@@ -166,3 +166,21 @@ FROM households
 
 # The devices extract as it is: every column is text.
 DEVICES_SQL = "SELECT device_id, household_id, device_type, register_unit, status FROM devices\n"
+
+# Telemetry text columns taken from the raw JSON Lines; a line's number is its ingest_seq.
+LINES_SOURCE = """(SELECT line_no AS ingest_seq,
+        json_extract_string(line, '$.reading_id') AS reading_id,
+        json_extract_string(line, '$.device_id') AS device_id,
+        json_extract_string(line, '$.household_id') AS household_id,
+        json_extract_string(line, '$.interval_start_utc') AS interval_start_utc,
+        json_extract_string(line, '$.interval_end_utc') AS interval_end_utc,
+        json_extract_string(line, '$.metric') AS metric,
+        TRY_CAST(json_extract_string(line, '$.value') AS DOUBLE) AS value,
+        json_extract_string(line, '$.unit') AS unit,
+        json_extract_string(line, '$.ingested_at') AS ingested_at,
+        CAST(json_extract_string(line, '$.is_correction') AS BOOLEAN) AS is_correction
+ FROM telemetry_lines)"""
+
+SCANNED_LINES_SQL = with_ctes(lines_cte(LINES_SOURCE)) + f"SELECT {TELEMETRY_SELECT} FROM lines\n"
+
+LINES_DAILY_SUMMARY_SQL = daily_summary_sql(LINES_SOURCE)
