@@ -23,6 +23,8 @@ CASES = {
     "merge_telemetry_updates": (Q.merge_telemetry_updates, R.COMBINED_LATEST_READINGS_SQL),
     "scan_telemetry_jsonl": (Q.scan_telemetry_jsonl, R.SCANNED_LINES_SQL),
     "lines_end_to_end": (Q.lines_end_to_end, R.LINES_DAILY_SUMMARY_SQL),
+    "changed_household_days": (Q.changed_household_days, R.CHANGED_HOUSEHOLD_DAYS_SQL),
+    "correction_impact": (Q.correction_impact, R.CORRECTION_IMPACT_SQL),
 }
 
 

@@ -184,3 +184,36 @@ LINES_SOURCE = """(SELECT line_no AS ingest_seq,
 SCANNED_LINES_SQL = with_ctes(lines_cte(LINES_SOURCE)) + f"SELECT {TELEMETRY_SELECT} FROM lines\n"
 
 LINES_DAILY_SUMMARY_SQL = daily_summary_sql(LINES_SOURCE)
+
+
+def _summaries_before_after() -> str:
+    return f"""before_s AS ({DAILY_SUMMARY_SQL}),
+after_s AS ({COMBINED_DAILY_SUMMARY_SQL})"""
+
+
+# Household-days whose summary row a later delivery adds, removes or changes.
+CHANGED_HOUSEHOLD_DAYS_SQL = "WITH " + _summaries_before_after() + """
+SELECT coalesce(b.household_id, a.household_id) AS household_id,
+       coalesce(b.local_date, a.local_date) AS local_date,
+       CASE WHEN b.household_id IS NULL THEN 'added'
+            WHEN a.household_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       b.total_consumption_kwh AS before_kwh, a.total_consumption_kwh AS after_kwh,
+       b.record_count AS before_count, a.record_count AS after_count
+FROM before_s b FULL OUTER JOIN after_s a
+  ON b.household_id = a.household_id AND b.local_date = a.local_date
+WHERE b.household_id IS NULL OR a.household_id IS NULL
+   OR b.total_consumption_kwh IS DISTINCT FROM a.total_consumption_kwh
+   OR b.record_count IS DISTINCT FROM a.record_count
+   OR b.unique_devices IS DISTINCT FROM a.unique_devices
+"""
+
+# Per local date: summed daily totals before and after a later delivery, and the change.
+CORRECTION_IMPACT_SQL = "WITH " + _summaries_before_after() + f""",
+b AS (SELECT local_date, {energy('total_consumption_kwh')} AS kwh FROM before_s GROUP BY local_date),
+a AS (SELECT local_date, {energy('total_consumption_kwh')} AS kwh FROM after_s GROUP BY local_date)
+SELECT coalesce(b.local_date, a.local_date) AS local_date,
+       coalesce(b.kwh, 0.0) AS before_kwh, coalesce(a.kwh, 0.0) AS after_kwh,
+       round_even((coalesce(a.kwh, 0.0) - coalesce(b.kwh, 0.0)) * 100, 0) / 100 AS delta_kwh
+FROM b FULL OUTER JOIN a ON b.local_date = a.local_date
+"""
