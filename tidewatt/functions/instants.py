@@ -18,26 +18,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_instant(text: Column | str, label: str = "instant") -> Column:
-    """Parse ISO-8601 text to a timestamp; zone-less text is read as UTC.
+def try_parse_instant(text: Column | str) -> Column:
+    """ISO-8601 text as a timestamp, null when it does not parse; zone-less text is UTC.
 
-    Null text gives null. Text that is not an instant fails the job rather
-    than silently becoming null. Whether the text names an offset ('Z',
-    '+13:00', '-05:00') is decided from the part after the date with plain
-    character tests, which stay cheap inside generated code.
+    Whether the text names an offset ('Z', '+13:00', '-05:00') is decided from
+    the part after the date with plain character tests, which stay cheap
+    inside generated code.
     """
     text = _col(text)
     after_date = F.substring(text, 11, 64)
     zoned = (
         after_date.contains("Z") | after_date.contains("z") | after_date.contains("+") | after_date.contains("-")
     )
-    parsed = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
+def require_parsed(text: Column | str, parsed: Column | str, label: str = "instant") -> Column:
+    """``parsed``, failing the job where non-null ``text`` did not parse."""
+    text, parsed = _col(text), _col(parsed)
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparsable {label}: "), text)),
     ).otherwise(parsed)
 
 
+def parse_instant(text: Column | str, label: str = "instant") -> Column:
+    """Parse ISO-8601 text to a timestamp; zone-less text is read as UTC.
+
+    Null text gives null. Text that is not an instant fails the job rather
+    than silently becoming null.
+    """
+    return require_parsed(text, try_parse_instant(text), label)
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

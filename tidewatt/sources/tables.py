@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatt.functions.instants import parse_instant
+from tidewatt.functions.instants import require_parsed, try_parse_instant
 from tidewatt.sources.schemas import INSTANT_COLUMNS, TELEMETRY_COLUMNS
 
 
@@ -26,6 +26,15 @@ def typed_telemetry(raw: DataFrame) -> DataFrame:
     input lacks are added as nulls, so partial frames can be typed too.
     """
     fields = {f.name: f.dataType for f in raw.schema.fields}
+    text_instants = [c for c in INSTANT_COLUMNS if c in fields and isinstance(fields[c], T.StringType)]
+    if text_instants:
+        # Parse once in its own projection, so that the failure check and the
+        # value share one parse instead of each repeating it.
+        raw = raw.select(
+            *[c for c in raw.columns if c not in text_instants],
+            *[F.col(c).alias(f"_text_{c}") for c in text_instants],
+            *[try_parse_instant(c).alias(c) for c in text_instants],
+        )
     out = []
     for name in TELEMETRY_COLUMNS:
         if name not in fields:
@@ -35,8 +44,8 @@ def typed_telemetry(raw: DataFrame) -> DataFrame:
                 "is_correction": "boolean",
             }.get(name, "timestamp" if name in INSTANT_COLUMNS else "string")
             out.append(F.lit(None).cast(kind).alias(name))
-        elif name in INSTANT_COLUMNS and isinstance(fields[name], T.StringType):
-            out.append(parse_instant(name, name).alias(name))
+        elif name in text_instants:
+            out.append(require_parsed(f"_text_{name}", name, name).alias(name))
         elif name == "value" and not isinstance(fields[name], T.DoubleType):
             out.append(F.col(name).try_cast("double").alias(name))
         elif name == "ingest_seq":
