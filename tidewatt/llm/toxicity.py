@@ -38,7 +38,7 @@ FOLDS = 5
 def word_features(part: Slice) -> np.ndarray:
     """One row for each feature and one column for each word."""
     hashes = [part.hashes(fold=True), *(part.hashes(seed=n, fold=True, most=n) for n in BEGINNINGS)]
-    return np.stack([(h >> np.uint64(40)).astype(np.int64) % FEATURES for h in hashes])
+    return np.stack([((h >> np.uint64(40)) % np.uint64(FEATURES)).astype(np.int32) for h in hashes])
 
 
 def messages(odds: np.ndarray, opens: np.ndarray, moves: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -108,14 +108,38 @@ def document_features(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(words)), np.log(expected + 0.01), np.log((expected + 0.01) / (words + 10))], axis=1)
 
 
-def label_words(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+@dataclass
+class Sample:
+    """Some training documents: features and text bounds of their words, and each document's label."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+    toxic: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        """Clean and toxic documents that have each feature."""
+        document = np.repeat(np.arange(len(self.toxic)), np.diff(self.bounds))
+        pairs = np.unique((document * FEATURES + self.features).ravel())
+        label = self.toxic[pairs // FEATURES]
+        return np.stack([np.bincount(pairs[label == y] % FEATURES, minlength=FEATURES) for y in (0, 1)])
+
+    def inner(self) -> np.ndarray:
+        """Words that another word of their text follows, the last word of all left out."""
+        inner = np.ones(self.bounds[-1], dtype=bool)
+        inner[self.bounds[1:][np.diff(self.bounds) > 0] - 1] = False
+        return inner[:-1]
+
+
+def label_words(samples: list[Sample]) -> list[np.ndarray]:
     """Word labels from document labels: telling words of toxic documents."""
-    document = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    pairs = np.unique((document * FEATURES + features).ravel())
-    counts = [np.bincount(pairs[toxic[pairs // FEATURES] == y] % FEATURES, minlength=FEATURES) for y in (0, 1)]
-    rates = [(counts[y] + 0.5) / (np.sum(toxic == y) + 1) for y in (0, 1)]
+    counts = sum(sample.counts() for sample in samples)
+    sizes = [sum(int(np.sum(sample.toxic == y)) for sample in samples) for y in (0, 1)]
+    rates = [(counts[y] + 0.5) / (sizes[y] + 1) for y in (0, 1)]
     telling = (counts[1] >= LEAST_DOCUMENTS) & (rates[1] >= LEAST_RATIO * rates[0])
-    return telling[features].any(axis=0) & (toxic[document] == 1)
+    return [
+        (telling[sample.features].any(axis=0) & (np.repeat(sample.toxic, np.diff(sample.bounds)) == 1)).astype(float)
+        for sample in samples
+    ]
 
 
 def fit_logistic(given: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -138,37 +162,38 @@ def fit_logistic(given: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[int]) -> Model:
-    """Fit the chain to labelled words by gradient ascent, then the document score to `labels`."""
-    parts = list(slices(pa.array(texts, pa.large_string())))
+    """Fit the chain to labelled words by gradient ascent, then the document score to `labels`.
+
+    Each step sums the slopes of one slice of texts after the other, so memory follows the slices.
+    """
     toxic = np.array(labels, dtype=np.int64)
-    features = np.concatenate([np.empty((len(BEGINNINGS) + 1, 0), np.int64), *map(word_features, parts)], axis=1)
-    lengths = np.concatenate([np.empty(0, np.int64), *(np.diff(part.bounds) for part in parts)])
-    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    parts = slices(pa.array(texts, pa.large_string()))
+    samples = [Sample(word_features(part), part.bounds, toxic[part.first : part.last]) for part in parts]
     model = Model(np.zeros(FEATURES + 1), np.ones((2, 2)), np.ones(2) / 2, np.zeros(3))
     model.weights[-1] = -4.0
-    if features.shape[1]:
-        wanted = label_words(features, bounds, toxic).astype(float)
-        inner = np.ones(len(wanted) - 1, dtype=bool)
-        inner[bounds[(bounds > 0) & (bounds < len(wanted))] - 1] = False
-        true_moves = np.bincount((wanted[:-1] * 2 + wanted[1:]).astype(int)[inner], minlength=4).reshape(2, 2)
-        squares, moves, move_squares = np.full(FEATURES + 1, 1e-8), np.zeros((2, 2)), np.full((2, 2), 1e-8)
-        for _ in range(EPOCHS):
-            now, pairs = model.marginals(features, bounds)
+    if not samples:
+        return model
+    full = [sample for sample in samples if sample.bounds[-1]]
+    labelled = list(zip(full, label_words(full), strict=True)) if full else []
+    words = sum(len(wanted) for _, wanted in labelled)
+    squares, moves, move_squares = np.full(FEATURES + 1, 1e-8), np.zeros((2, 2)), np.full((2, 2), 1e-8)
+    for _ in range(EPOCHS if words else 0):
+        slope, move_slope = -DECAY * words * model.weights, np.zeros((2, 2))
+        for sample, wanted in labelled:
+            now, pairs = model.marginals(sample.features, sample.bounds)
             missing = wanted - now
-            slope = np.zeros(FEATURES + 1)
-            for row in features:
+            for row in sample.features:
                 slope[:-1] += np.bincount(row, missing, FEATURES)
-            slope[-1] = missing.sum()
-            slope -= DECAY * len(wanted) * model.weights
-            squares += slope**2
-            model.weights += STEP * slope / np.sqrt(squares)
-            slope = true_moves - pairs.sum(axis=0)
-            move_squares += slope**2
-            moves += STEP * slope / np.sqrt(move_squares)
-            model.moves = np.exp(moves)
-    if len(toxic):
-        given = document_features(model.marginals(features, bounds)[0], bounds)
-        model.document = fit_logistic(given, toxic)
+            slope[-1] += missing.sum()
+            true_pairs = (wanted[:-1] * 2 + wanted[1:]).astype(int)[sample.inner()]
+            move_slope += np.bincount(true_pairs, minlength=4).reshape(2, 2) - pairs.sum(axis=0)
+        squares += slope**2
+        model.weights += STEP * slope / np.sqrt(squares)
+        move_squares += move_slope**2
+        moves += STEP * move_slope / np.sqrt(move_squares)
+        model.moves = np.exp(moves)
+    given = [document_features(model.marginals(s.features, s.bounds)[0], s.bounds) for s in samples]
+    model.document = fit_logistic(np.concatenate(given), toxic)
     return model
 
 
