@@ -31,21 +31,15 @@ WINDOW = 35
 BUCKET_BYTES = 16 << 20
 PACK_WORDS = 1 << 20
 # Bytes kept of a hash, besides what its bucket tells. Probes may match by chance, passages not.
-PROBE_BYTES, PASSAGE_BYTES = 5, 10
+PROBE_BYTES, PASSAGE_BYTES = 4, 8
 
 
 def _packed(values: np.ndarray, width: int) -> bytes:
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width]).tobytes()
+    return values.astype(f"u{width}").tobytes()
 
 
 def _unpacked(chunks: list[bytes], width: int) -> np.ndarray:
-    """Hashes as one comparable value each, whatever their width."""
-    raw = np.frombuffer(b"".join(chunks), np.uint8).reshape(-1, width)
-    if width > 8:
-        return np.ascontiguousarray(raw).view(f"V{width}").ravel()
-    wide = np.zeros((len(raw), 8), np.uint8)
-    wide[:, :width] = raw
-    return wide.view(np.uint64).ravel()
+    return np.frombuffer(b"".join(chunks), f"u{width}")
 
 
 def _positions(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,12 +120,12 @@ def block_packer(buckets: int):
 
 
 def passage_packer(buckets: int):
-    """(doc_key, text_key, text, places of matched blocks) to packed hashes of passages round them."""
+    """(doc_key, text_key, text, doc_id, places of matched blocks) to packed hashes of passages round them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = _Pack(buckets, PASSAGE_BYTES, everywhere=False)
         for batch in batches:
-            anchors = batch.column(3)
+            anchors = batch.column(4)
             for part in slices(batch.column(2)):
                 near = np.zeros(len(part.starts) + 1, dtype=np.int32)
                 for i, row in enumerate(range(part.first, part.last)):
@@ -142,9 +136,9 @@ def passage_packer(buckets: int):
                 own = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (left >= WINDOW))
                 if not len(own):
                     continue
-                wide = np.stack([runs(part.hashes(seed), WINDOW)[own] for seed in (1, 2)], axis=1)
-                bucket = (wide[:, 1] >> np.uint64(24)) % np.uint64(buckets)
-                packed.add(_keys(batch, part), bucket.astype(np.int64), wide, text[own], place[own])
+                hashes, other = (runs(part.hashes(seed), WINDOW)[own] for seed in (1, 2))
+                bucket = (other >> np.uint64(24)) % np.uint64(buckets)
+                packed.add(_keys(batch, part), bucket.astype(np.int64), hashes, text[own], place[own])
                 if packed.words >= PACK_WORDS:
                     yield packed.rows()
         if packed.words:
@@ -217,7 +211,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     buckets = max(16, size // BUCKET_BYTES)
     key = ["doc_key", "text_key"]
     blocks = documents.select(*key, "text").mapInArrow(block_packer(buckets), PACK)
-    near = documents.join(_by_text(blocks, PROBE_BYTES), key).select(*key, "text", "places")
+    # Both joins take the same columns, doc_id included, so that Spark shuffles the texts once.
+    near = documents.join(_by_text(blocks, PROBE_BYTES), key).select(*key, "text", "doc_id", "places")
     passages = near.mapInArrow(passage_packer(buckets), PACK)
     repeated = _by_text(passages, PASSAGE_BYTES)
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
