@@ -28,6 +28,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Ranges are joined over gaps of up to GAP_BYTES, as long as they stay under READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+# Compressed bytes that a task reads. The index is small, so its own size would put it all in one task.
+TASK_BYTES = 32 << 20
 ROWS_PER_BATCH = 256
 INDEX = "page_id long, url string, digest string, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
@@ -176,8 +178,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Returns page_id, url (blanks and control characters percent-encoded), record_type, refers_to,
     payload_digest and payload_bytes (both of the full payload) and payload, which revisits leave null.
     """
-    rows = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    return rows.mapInArrow(reader(folder), RECORD)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    parts = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    rows = index.select("file", "offset", "length").repartitionByRange(parts, "file", "offset")
+    return rows.sortWithinPartitions("file", "offset").mapInArrow(reader(folder), RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
