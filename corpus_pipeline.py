@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least doc_id."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """One document of each group of near duplicates: the one with the least doc_id, and once if its row repeats."""
+    return _without(docs, near_duplicates(docs).filter("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -131,11 +131,8 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, mo
     copies = mix(documents, weights, most).filter("copies > 0").groupBy("doc_id", "row").agg(F.max("copies").alias("copies"))
     copies = copies.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"), F.col("copies").alias("_copies"))
     same = documents["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(documents["text"]) == copies["_row"])
-    return (
-        documents.join(copies, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-        .select(*documents.columns)
-    )
+    each = F.explode(F.sequence(F.lit(1).cast("long"), copies["_copies"]))
+    return documents.join(copies, same).select(*(documents[c] for c in documents.columns), each.alias("_copy")).drop("_copy")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
