@@ -128,11 +128,10 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The documents that the mix takes, each as often as it takes it, with all their columns."""
-    copies = mix(documents, weights, most).filter("copies > 0").groupBy("doc_id", "row").agg(F.max("copies").alias("copies"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"), F.col("copies").alias("_copies"))
-    same = documents["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(documents["text"]) == copies["_row"])
-    each = F.explode(F.sequence(F.lit(1).cast("long"), copies["_copies"]))
-    return documents.join(copies, same).select(*(documents[c] for c in documents.columns), each.alias("_copy")).drop("_copy")
+    copies = mix(documents, weights, most).groupBy("doc_id", "row").agg(F.max("copies").alias("copies"))
+    copies = copies.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    same = documents["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(documents["text"]) == copies["row"])
+    return documents.join(copies, same).select(*(documents[name] for name in documents.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
