@@ -3,12 +3,14 @@
 Each word is in one of two states, clean or toxic. A word's own evidence comes from weights of its
 hashed features (the word and its beginnings); transition weights tie it to its neighbours. The
 forward-backward recursion gives each word's probability of being toxic. A document's score is a
-logistic function of the expected number and share of its toxic words; stretches of words that are
-more likely toxic than not are the offending offsets.
+logistic function of the toxic words expected in its densest stretch and their share in the whole, so
+the small chances of many clean words do not add up; stretches of words that are more likely toxic
+than not are the offending offsets.
 
 Labels exist for documents only. A word of a toxic document is labelled toxic if one of its features
-is much more frequent in toxic documents than in clean ones. The model is fitted on the driver to a
-bounded sample of labelled documents; every document is scored.
+is much more frequent in toxic documents than in clean ones, by more than chance explains. Copies of a
+document don't make its words telling: only different neighbours count. The model is fitted on the
+driver to a bounded sample of labelled documents; every document is scored.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ FEATURES = 1 << 18
 # Training documents of each label; texts longer than SAMPLE_BYTES are not among them.
 SAMPLE_ROWS = 1500
 SAMPLE_BYTES = 20_000
-LEAST_DOCUMENTS, LEAST_RATIO = 3, 8.0
+# How many times as frequent in toxic documents a telling feature is, and by how much (as a logarithm
+# of likelihoods) its counts beat those of a feature that follows no label.
+LEAST_RATIO, LEAST_GAIN = 8.0, np.log(FEATURES) + 3
+STRETCH = 100
 EPOCHS, STEP, DECAY = 30, 0.3, 1e-6
 PENALTY = 0.1
 FOLDS = 5
@@ -103,9 +108,16 @@ class Model:
 
 
 def document_features(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(toxic)])
-    expected, words = np.maximum(total[bounds[1:]] - total[bounds[:-1]], 0), np.diff(bounds)
-    return np.stack([np.ones(len(words)), np.log(expected + 0.01), np.log((expected + 0.01) / (words + 10))], axis=1)
+    """Of each text: one, the toxic words expected in its densest stretch, and their share in the whole."""
+    total, words = np.concatenate([[0.0], np.cumsum(toxic)]), np.diff(bounds)
+    ends = np.minimum(np.arange(len(toxic)) + STRETCH, np.repeat(bounds[1:], words))
+    densest = np.zeros(len(words))
+    if len(toxic):
+        densest[words > 0] = np.maximum.reduceat(total[ends] - total[:-1], bounds[:-1][words > 0])
+    expected = np.maximum(total[bounds[1:]] - total[bounds[:-1]], 0)
+    return np.stack(
+        [np.ones(len(words)), np.log(np.maximum(densest, 0) + 0.01), np.log((expected + 0.01) / (words + 10))], axis=1
+    )
 
 
 @dataclass
@@ -123,6 +135,16 @@ class Sample:
         label = self.toxic[pairs // FEATURES]
         return np.stack([np.bincount(pairs[label == y] % FEATURES, minlength=FEATURES) for y in (0, 1)])
 
+    def of_toxic(self) -> np.ndarray:
+        """Words of toxic documents."""
+        return np.repeat(self.toxic, np.diff(self.bounds)) == 1
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Wanted features in toxic documents, each with the words on both sides of it."""
+        words = np.concatenate([[0], self.features[0], [0]]).astype(np.int64)
+        row, at = np.nonzero(wanted[self.features] & self.of_toxic())
+        return np.stack([self.features[row, at], words[at] * FEATURES + words[at + 2]])
+
     def inner(self) -> np.ndarray:
         """Words that another word of their text follows, the last word of all left out."""
         inner = np.ones(self.bounds[-1], dtype=bool)
@@ -130,16 +152,23 @@ class Sample:
         return inner[:-1]
 
 
+def is_telling(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Features much more frequent in toxic documents; counts and sizes are of clean and toxic ones."""
+    shares = np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1)
+    gain = (counts * np.log(shares / (np.maximum(sizes, 1) / sizes.sum())[:, None])).sum(axis=0)
+    clean, toxic = (counts + 0.5) / (sizes + 1)[:, None]
+    return (gain >= LEAST_GAIN) & (toxic >= LEAST_RATIO * clean)
+
+
 def label_words(samples: list[Sample]) -> list[np.ndarray]:
     """Word labels from document labels: telling words of toxic documents."""
     counts = sum(sample.counts() for sample in samples)
-    sizes = [sum(int(np.sum(sample.toxic == y)) for sample in samples) for y in (0, 1)]
-    rates = [(counts[y] + 0.5) / (sizes[y] + 1) for y in (0, 1)]
-    telling = (counts[1] >= LEAST_DOCUMENTS) & (rates[1] >= LEAST_RATIO * rates[0])
-    return [
-        (telling[sample.features].any(axis=0) & (np.repeat(sample.toxic, np.diff(sample.bounds)) == 1)).astype(float)
-        for sample in samples
-    ]
+    sizes = sum(np.bincount(sample.toxic, minlength=2) for sample in samples)
+    telling = is_telling(counts, sizes)
+    places = np.unique(np.concatenate([sample.places(telling) for sample in samples], axis=1), axis=1)
+    different = np.bincount(places[0], minlength=FEATURES)
+    telling = is_telling(np.stack([counts[0], np.minimum(counts[1], different)]), sizes)
+    return [(telling[sample.features].any(axis=0) & sample.of_toxic()).astype(float) for sample in samples]
 
 
 def fit_logistic(given: np.ndarray, labels: np.ndarray) -> np.ndarray:

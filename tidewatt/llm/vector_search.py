@@ -55,7 +55,7 @@ class Queries:
     def best(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The k best (vec_id, vector) rows of each query among the batches, ties to smaller ids."""
         width, count = self.vectors.shape[1], len(self.ids)
-        ends = sorted({int(width * step) for step in STEPS} - {0})
+        ends = sorted({max(1, int(width * step)) for step in STEPS})
         rotated, floor = self.vectors @ self.axes, self.floor.copy()
         rest = rests(rotated, ends)
         scores, found = np.full((count, self.k), -np.inf), np.zeros((count, self.k), dtype=np.int64)
