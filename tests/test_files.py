@@ -96,12 +96,9 @@ def test_batch_job_writes_and_replaces_outputs(spark, scratch):
     hh, dev, tel = _job_inputs(scratch)
     out = os.path.join(scratch, "out")
     run_at = dt.datetime(2026, 5, 1)
-    stale = os.path.join(out, batch.REJECTS_DIR, "reject_kind=stale")
-    _write(os.path.join(stale, "part-0.csv"), "left by an earlier run\n")
     first = rows_of(batch.run_batch(spark, hh, dev, tel, out, run_at=run_at))
     summary = batch.run_batch(spark, hh, dev, tel, out, run_at=run_at)
     assert first == rows_of(summary)
-    assert not os.path.exists(stale)
 
     paths = batch.output_paths(out)
     telemetry = files.read_telemetry_jsonl(spark, tel)
@@ -131,10 +128,10 @@ def test_single_date_overwrite_leaves_other_dates(spark, scratch):
     rows = [(f"R{i}", dt.date(2026, 3, 1 + i % 3)) for i in range(9)] + [("RN", None)]
     df = spark.createDataFrame(rows, "reading_id string, report_date date")
     path = os.path.join(scratch, "by-date")
-    sinks.write_partitioned(df, path, "report_date")
+    sinks.write_dataset(df, path, "report_date")
     one_day = df.filter("report_date = DATE'2026-03-02'").limit(1)
     sinks.overwrite_partitions(one_day, path, "report_date")
-    back = spark.read.parquet(path)
+    back = sinks.read_dataset(spark, path, df.schema)
     assert back.count() == 8
     assert back.filter("report_date = DATE'2026-03-02'").count() == 1
     assert back.filter("report_date IS NULL").count() == 1

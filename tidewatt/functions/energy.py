@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Units accepted by curation, compared after lower-casing and without trimming.
 ACCEPTED_UNITS = ("wh", "kwh")
 
-# Decimal used for exact sums; any value with up to nine decimals is exact in it.
-_EXACT = "decimal(28,9)"
+# Doubles have at most 17 digits. Below SMALL they are exact to 18 decimals, from there to LARGE
+# to 7, and either kind can be added ten billion times before its decimal sum overflows.
+SMALL, LARGE = 1e10, 1e21
 
 
 def _col(c: Column | str) -> Column:
@@ -39,16 +40,22 @@ def nan_to_null(value: Column | str) -> Column:
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the exact decimal sum of a double column, as the nearest double.
+    """Aggregate: the exact decimal sum of a double column, as the nearest double; null without values.
 
-    Each value is taken at nine decimals, so sums do not depend on the order
-    in which partitions are combined. A value that has no such decimal form
-    (infinite, or beyond 10**19) makes the group fall back to a plain double sum.
+    Small and large values are summed as decimals of their own and joined exactly, so the sum does not
+    depend on the order in which partitions are combined. Only values of 1e21 and more (no meter's),
+    infinite ones and NaN are added as doubles.
     """
     value = _col(value)
-    as_decimal = value.try_cast(_EXACT)
-    decimal_sum = F.try_sum(as_decimal).cast("double")
-    return F.when(F.count(value) == F.count(as_decimal), decimal_sum).otherwise(F.sum(value))
+    size = F.abs(value)
+    small = F.sum(F.when(size < SMALL, value).cast("decimal(28,18)"))
+    large = F.sum(F.when((size >= SMALL) & (size < LARGE), value).cast("decimal(28,7)"))
+    beyond = F.sum(F.when(size >= LARGE, value))
+    nothing = F.lit(0).cast("decimal(37,18)")
+    joined = F.coalesce(small.try_cast("decimal(37,18)"), nothing) + F.coalesce(large, nothing).try_cast("decimal(37,18)")
+    # A large sum that leaves no room for 18 decimals is coarser than those as a double, too.
+    total = F.coalesce(joined.cast("double"), F.coalesce(small.cast("double"), F.lit(0.0)) + large.cast("double"))
+    return F.when(F.count(value) > 0, F.when(beyond.isNull(), total).otherwise(total + beyond))
 
 
 def round_energy(total: Column | str) -> Column:

@@ -84,6 +84,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from ``start`` to ``end``, rounded down; null if either is null."""
-    return F.floor(seconds_between(start, end) / F.lit(60)).cast("long")
+    return F.floor(micros_between(start, end) / F.lit(60_000_000)).cast("long")

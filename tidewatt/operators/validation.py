@@ -60,13 +60,6 @@ def device_activity(devices: DataFrame) -> DataFrame:
     )
 
 
-def _with_activity(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    lookup = device_activity(devices).select(
-        F.col("device_id").alias("_dev_id"), F.col("active").alias("_dev_active")
-    )
-    return readings.join(lookup, readings["device_id"] == lookup["_dev_id"], "left")
-
-
 def known_device_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings whose device id is registered, each once."""
     lookup = device_activity(devices).select("device_id")

@@ -18,6 +18,7 @@ from tidewatt.functions.energy import unit_is_known
 from tidewatt.functions.instants import (
     half_hours_in_local_day,
     local_date,
+    micros_between,
     minutes_between,
     seconds_between,
 )
@@ -197,7 +198,7 @@ def approx_distinct_readings_daily(telemetry: DataFrame, zone: str = DEFAULT_ZON
     """Lines and sketch-estimated distinct reading ids per local date (null date a group)."""
     return telemetry.groupBy(local_date("interval_start_utc", zone).alias("report_date")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("reading_id"), 12)).alias("approx_readings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("reading_id"), 15)).alias("approx_readings"),
     )
 
 
@@ -207,7 +208,7 @@ def approx_distinct_readings_daily(telemetry: DataFrame, zone: str = DEFAULT_ZON
 def interval_bounds_check(telemetry: DataFrame) -> DataFrame:
     """Lines whose interval lacks a bound or is not exactly thirty minutes long."""
     start, end = F.col("interval_start_utc"), F.col("interval_end_utc")
-    bad = start.isNull() | end.isNull() | (seconds_between(start, end) != F.lit(HALF_HOUR_SECONDS))
+    bad = start.isNull() | end.isNull() | (micros_between(start, end) != F.lit(HALF_HOUR_SECONDS * 1_000_000))
     return telemetry.filter(bad).select(
         "ingest_seq",
         "reading_id",

@@ -158,7 +158,7 @@ def peak_interval_per_household(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _hll_distinct(col: str, lg_k: int = 12):
+def _hll_distinct(col: str, lg_k: int = 15):
     # Mergeable HyperLogLog sketch; small sets are held exactly as coupons.
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 

@@ -329,10 +329,13 @@ def write_rejects_by_kind(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_interval_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated rows written partitioned by ``report_date`` and read back whole."""
+    """Curated rows written partitioned by ``report_date``, the first date rewritten alone, read back whole."""
     path = sinks.work_folder(spark, "intervals-by-date")
-    sinks.write_partitioned(interval_dataset(spark, folder), path, "report_date")
-    return sinks.read_partitioned(spark, path, INTERVAL, "report_date")
+    intervals = interval_dataset(spark, folder)
+    sinks.write_dataset(intervals, path, "report_date")
+    first_date = sinks.read_dataset(spark, path, INTERVAL).agg(F.min("report_date")).first()[0]
+    sinks.overwrite_partitions(intervals.filter(F.col("report_date") == F.lit(first_date)), path, "report_date")
+    return sinks.read_dataset(spark, path, INTERVAL)
 
 
 def lines_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

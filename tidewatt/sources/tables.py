@@ -22,7 +22,8 @@ def typed_telemetry(raw: DataFrame) -> DataFrame:
     """Telemetry lines with instants parsed and every column in declared type.
 
     Instants given as text are parsed (offset honoured, none meaning UTC);
-    a text ``value`` such as ``"0.319"`` is read as its number. Columns the
+    a text ``value`` such as ``"0.319"`` is read as its number, and text that is
+    not a number fails the job. Columns the
     input lacks are added as nulls, so partial frames can be typed too.
     """
     fields = {f.name: f.dataType for f in raw.schema.fields}
@@ -47,7 +48,8 @@ def typed_telemetry(raw: DataFrame) -> DataFrame:
         elif name in text_instants:
             out.append(require_parsed(f"_text_{name}", name, name).alias(name))
         elif name == "value" and not isinstance(fields[name], T.DoubleType):
-            out.append(F.col(name).try_cast("double").alias(name))
+            number = F.col(name).try_cast("double")
+            out.append(require_parsed(name, number, name).alias(name))
         elif name == "ingest_seq":
             out.append(F.col(name).cast("long").alias(name))
         elif name == "is_correction":
