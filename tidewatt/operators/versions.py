@@ -6,15 +6,18 @@ one group). The latest has the greatest ``ingested_at``; a null
 ``ingest_seq`` (the later delivered line). ``is_correction`` is never
 consulted.
 
-The winner of each group is found with a grouped ``max`` over one decimal
-key, which Spark combines map-side before the shuffle, so a reading id that
-holds a large share of the lines (for example the null id) never lands whole
-in one task. Lines are then flagged by joining the winners back on
-``ingest_seq``, a key with no hot values.
+The winner of each group is found with a grouped ``max``, which Spark combines
+map-side before the shuffle, so a reading id that holds a large share of the
+lines (for example the null id) never lands whole in one task. Where every line
+is needed, lines are flagged by joining the winners back on ``ingest_seq``, a
+key with no hot values.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +76,16 @@ def flag_latest(telemetry: DataFrame, flag: str = "is_latest") -> DataFrame:
     )
 
 
+def _version(columns: list[str]) -> Column:
+    """A struct whose greatest value within a reading is its latest version, holding ``columns``."""
+    others = [F.col(c) for c in columns if c not in ("ingest_seq", "reading_id")]
+    return F.struct(ingested_rank().alias("_rank"), F.col("ingest_seq"), *others)
+
+
 def latest_readings(telemetry: DataFrame) -> DataFrame:
-    """The latest version of each reading, all columns as delivered."""
-    winners = winning_lines(telemetry).select(F.col("winning_ingest_seq").alias("ingest_seq"))
-    return telemetry.join(winners, "ingest_seq", "left_semi").select(*TELEMETRY_COLUMNS)
+    """The latest version of each reading, all columns as delivered; one scan and one shuffle."""
+    latest = telemetry.groupBy("reading_id").agg(F.max(_version(TELEMETRY_COLUMNS)).alias("_latest"))
+    return latest.select(*[F.col(c if c == "reading_id" else f"_latest.{c}").alias(c) for c in TELEMETRY_COLUMNS])
 
 
 def reject_duplicates(telemetry: DataFrame) -> DataFrame:
@@ -148,21 +157,14 @@ def superseded_version_kinds(telemetry: DataFrame) -> DataFrame:
     The compared columns must all be equal to the latest's, nulls equal and
     NaN equal to NaN (Spark's equality already treats NaN as equal to NaN).
     """
-    winners = winning_lines(telemetry).withColumnRenamed("reading_id", "_w_reading_id")
-    lines = telemetry.join(
-        winners, F.col("reading_id").eqNullSafe(F.col("_w_reading_id")), "inner"
-    ).select("ingest_seq", "reading_id", *_COMPARED, "winning_ingest_seq")
-    older = lines.filter(F.col("ingest_seq") != F.col("winning_ingest_seq"))
-    latest = lines.filter(F.col("ingest_seq") == F.col("winning_ingest_seq")).select(
-        F.col("ingest_seq").alias("latest_ingest_seq"), *[F.col(c).alias(f"_l_{c}") for c in _COMPARED]
+    latest = telemetry.groupBy(F.col("reading_id").alias("_id")).agg(F.max(_version(_COMPARED)).alias("_latest"))
+    older = telemetry.join(latest, F.col("reading_id").eqNullSafe(F.col("_id"))).filter(
+        F.col("ingest_seq") != F.col("_latest.ingest_seq")
     )
-    both = older.join(latest, older["winning_ingest_seq"] == latest["latest_ingest_seq"], "inner")
-    same = F.lit(True)
-    for c in _COMPARED:
-        same = same & F.col(c).eqNullSafe(F.col(f"_l_{c}"))
-    return both.select(
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_latest.{c}")) for c in _COMPARED])
+    return older.select(
         "ingest_seq",
         "reading_id",
-        "latest_ingest_seq",
+        F.col("_latest.ingest_seq").alias("latest_ingest_seq"),
         F.when(same, F.lit("resend")).otherwise(F.lit("changed")).alias("kind"),
     )

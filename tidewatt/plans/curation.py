@@ -12,6 +12,7 @@ Kept lines whose value is null or NaN are also copied to the audit table as
 ``missing_values`` and stay in the curated data with 0.0. Curated rows, the
 audit table and run metrics are all filters or aggregates of the same
 classified frame, so a job that persists it computes the classification once.
+Curated rows alone need no classified frame: see ``latest_kept_lines``.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
 from tidewatt.functions.energy import is_missing, to_kwh, unit_is_known
+from tidewatt.functions.instants import local_date
 from tidewatt.operators import validation as V
 from tidewatt.operators.enrich import add_report_date, enrich_devices, enrich_households
-from tidewatt.operators.versions import flag_latest
+from tidewatt.operators.versions import flag_latest, latest_readings
 from tidewatt.sources.schemas import INTERVAL_COLUMNS, REJECT_COLUMNS, TELEMETRY_COLUMNS
 
 REJECT_KINDS = ["duplicates", "unknown_unit", "unknown_devices", "inactive_devices", "missing_values"]
@@ -69,24 +71,31 @@ def kept_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reject_kind").isNull()).select(*TELEMETRY_COLUMNS, "value_kwh")
 
 
-def enriched_telemetry(classified: DataFrame, devices: DataFrame, households: DataFrame) -> DataFrame:
+def enriched_telemetry(kept: DataFrame, devices: DataFrame, households: DataFrame) -> DataFrame:
     """Kept lines, zero-filled, with device and household attributes attached."""
-    filled = V.fill_missing_values(kept_lines(classified))
-    return enrich_households(enrich_devices(filled, devices), households)
+    return enrich_households(enrich_devices(V.fill_missing_values(kept), devices), households)
+
+
+def _intervals(kept: DataFrame, devices: DataFrame, households: DataFrame, zone: str) -> DataFrame:
+    return add_report_date(enriched_telemetry(kept, devices, households), zone).select(*INTERVAL_COLUMNS)
 
 
 def interval_dataset_from_classified(
     classified: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    enriched = enriched_telemetry(classified, devices, households)
-    return add_report_date(enriched, zone).select(*INTERVAL_COLUMNS)
+    return _intervals(kept_lines(classified), devices, households, zone)
+
+
+def latest_kept_lines(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
+    """The same rows as ``kept_lines`` of the classified telemetry, without carrying the rejects along."""
+    return V.active_device_readings(V.keep_known_units(latest_readings(telemetry)), devices)
 
 
 def interval_dataset(
     telemetry: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """The curated interval dataset: one row per surviving latest version and dimension match."""
-    return interval_dataset_from_classified(classify(telemetry, devices), devices, households, zone)
+    return _intervals(latest_kept_lines(telemetry, devices), devices, households, zone)
 
 
 def reason_of(kind: Column) -> Column:
@@ -129,39 +138,49 @@ def rejected_records(
     return rejected_records_from_classified(classify(telemetry, devices), run_at)
 
 
-def quality_report_from_parts(classified: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One row of run counts; all zero for empty input."""
-    kind = F.col("reject_kind")
-    line_counts = classified.agg(
-        F.count(F.lit(1)).alias("input_lines"),
-        F.count_if(kind == "duplicates").alias("superseded_versions"),
-        F.count_if(F.col("is_latest") & (F.lower("unit") == "wh")).alias("wh_conversions"),
-        F.count_if(kind == "unknown_unit").alias("unknown_unit"),
-        F.count_if(kind == "unknown_devices").alias("unknown_devices"),
-        F.count_if(kind == "inactive_devices").alias("inactive_devices"),
-        F.count_if(F.col("was_missing")).alias("missing_values"),
-    )
-    output_counts = intervals.agg(
-        F.struct(
-            F.count_if(F.col("report_date").isNull()).alias("null_report_dates"),
-            F.count(F.lit(1)).alias("output_rows"),
-        ).alias("_out")
-    )
-    return line_counts.select(
-        "*", output_counts.scalar().alias("_out")
-    ).select(
-        *line_counts.columns,
-        F.col("_out.null_report_dates").alias("null_report_dates"),
-        F.col("_out.output_rows").alias("output_rows"),
-    )
-
-
 def quality_report(
     telemetry: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    classified = classify(telemetry, devices)
-    intervals = interval_dataset_from_classified(classified, devices, households, zone)
-    return quality_report_from_parts(classified, intervals)
+    """One row of run counts; all zero for empty input.
+
+    Lines are counted by device, household and kind first. Each count of kept lines is then
+    multiplied by how often the dimensions list its keys, which is how often curated rows repeat.
+    """
+    kind = F.coalesce("reject_kind", F.lit("kept")).alias("kind")
+    groups = classify(telemetry, devices).groupBy("device_id", "household_id", kind).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("is_latest") & (F.lower("unit") == "wh")).alias("wh"),
+        F.count_if("was_missing").alias("missing"),
+        F.count_if(local_date("interval_start_utc", zone).isNull()).alias("undated"),
+    )
+    listed_devices = devices.groupBy(
+        F.col("device_id").cast("string").alias("_device"), F.col("household_id").alias("_owner")
+    ).agg(F.count(F.lit(1)).alias("_device_rows"))
+    listed_households = households.groupBy(F.col("household_id").alias("_household")).agg(
+        F.count(F.lit(1)).alias("_household_rows")
+    )
+    same_device = (F.col("device_id") == F.col("_device")) & F.col("household_id").eqNullSafe(F.col("_owner"))
+    counted = groups.join(listed_devices, same_device, "left").join(
+        listed_households, F.col("household_id").eqNullSafe(F.col("_household")), "left"
+    )
+    copies = F.coalesce("_device_rows", F.lit(1)) * F.coalesce("_household_rows", F.lit(1))
+
+    def total(count: Column, of: str | None = None) -> Column:
+        wanted = count if of is None else F.when(F.col("kind") == of, count)
+        return F.coalesce(F.sum(wanted), F.lit(0))
+
+    lines = F.col("lines")
+    return counted.agg(
+        total(lines).alias("input_lines"),
+        total(lines, "duplicates").alias("superseded_versions"),
+        total(F.col("wh")).alias("wh_conversions"),
+        total(lines, "unknown_unit").alias("unknown_unit"),
+        total(lines, "unknown_devices").alias("unknown_devices"),
+        total(lines, "inactive_devices").alias("inactive_devices"),
+        total(F.col("missing")).alias("missing_values"),
+        total(F.col("undated") * copies, "kept").alias("null_report_dates"),
+        total(lines * copies, "kept").alias("output_rows"),
+    )
 
 
 def sorted_interval_export(intervals: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def enrich_households_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     telemetry, devices, households = _inputs(spark, folder)
-    return curation.enriched_telemetry(curation.classify(telemetry, devices), devices, households)
+    return curation.enriched_telemetry(curation.latest_kept_lines(telemetry, devices), devices, households)
 
 
 # -- instants and dates ---------------------------------------------------------------------
