@@ -12,6 +12,7 @@ from conftest import rows_of
 from test_rules import TELEMETRY_DDL, line
 from tidewatt.operators import versions
 from tidewatt.plans import curation, incremental, summaries
+from tidewatt.plans.stored_curation import StoredCuration
 from tidewatt.sources.tables import typed_telemetry
 from tidewatt.streaming import curation_stream as S
 
@@ -54,31 +55,73 @@ def test_stream_of_files_equals_batch_build(spark, scratch):
     source = os.path.join(scratch, "source")
     for i, rows in enumerate(BATCHES):
         spark.createDataFrame(rows, TELEMETRY_DDL).coalesce(1).write.mode("append").parquet(source)
-    store = S.StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
     S.start(S.read_line_stream(spark, source), store, os.path.join(scratch, "checkpoint")).awaitTermination()
     every, intervals, rejects, summary = _expected(spark, devices, households)
     assert rows_of(store.table("intervals")) == rows_of(intervals)
     assert rows_of(store.table("rejects")) == rows_of(rejects)
     assert rows_of(store.table("summary")) == rows_of(summary)
-    assert rows_of(S.latest_readings_after(store)) == rows_of(versions.latest_readings(every))
+    assert rows_of(store.table("latest")) == rows_of(versions.latest_readings(every))
 
 
 def test_replayed_micro_batch_is_not_counted_twice(spark, scratch):
     devices, households = _dims(spark)
-    store = S.StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
     store.apply(_lines(spark, BATCHES[0]), 0)
     store.apply(_lines(spark, BATCHES[1]), 1)
     store.apply(_lines(spark, BATCHES[1]), 1)
-    resumed = S.StoredCuration(spark, store.output, devices, households, run_at=RUN_AT)
+    resumed = StoredCuration(spark, store.output, devices, households, run_at=RUN_AT)
     resumed.apply(_lines(spark, BATCHES[2]), 2)
     _, intervals, rejects, summary = _expected(spark, devices, households)
     assert rows_of(resumed.table("summary")) == rows_of(summary)
     assert rows_of(resumed.table("rejects")) == rows_of(rejects)
 
 
+def _files(folder):
+    return {os.path.join(root, name) for root, _, names in os.walk(folder) for name in names}
+
+
+def test_an_update_rewrites_only_the_days_it_touches(spark, scratch):
+    devices, households = _dims(spark)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
+    store.apply(_lines(spark, [line(1, "A"), line(2, "B", start="2026-04-10T00:00:00Z", end=None)]), 0)
+    before, old_files = set(store.table("intervals").inputFiles()), _files(store.output)
+    # A's later version moves it to another day.
+    store.apply(_lines(spark, [line(3, "A", ingested=None, start="2026-04-20T00:00:00Z")]), 1)
+    after = set(store.table("intervals").inputFiles())
+    assert {f for f in before if "day=2026-04-10" in f} == before & after and len(after) == 2
+    assert old_files <= _files(store.output)
+    assert [(r.reading_id, r.reject_kind) for r in store.table("rejects").collect()] == [("A", "duplicates")]
+    assert sorted(str(r.local_date) for r in store.table("summary").collect()) == ["2026-04-10", "2026-04-20"]
+    assert {r.ingest_seq for r in store.table("latest").collect()} == {2, 3}
+    assert {r.ingest_seq for r in store.table("latest", 0).collect()} == {1, 2}
+
+
+def test_rejects_keep_the_instant_of_their_kind(spark, scratch):
+    devices, households = _dims(spark)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households)
+    first, second = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2)
+    store.apply(_lines(spark, [line(1, "A", unit="MJ"), line(2, "B", unit="MJ"), line(3, "B", ingested=None, unit="MJ")]), 0, first)
+    store.apply(_lines(spark, [line(4, "A", ingested=None), line(5, "B", ingested="2026-03-01T00:00:00Z")]), 1, second)
+    found = {r.ingest_seq: (r.reject_kind, r.rejected_at) for r in store.table("rejects").collect()}
+    assert found == {1: ("duplicates", second), 2: ("duplicates", first), 3: ("unknown_unit", first), 5: ("duplicates", second)}
+
+
+def test_summary_history_starts_anew_after_a_gap(spark):
+    def summary(*rows):
+        return spark.createDataFrame(
+            [("HH1", dt.date(2026, 3, day), kwh, 1, 1) for day, kwh in rows],
+            "household_id string, local_date date, total_consumption_kwh double, record_count long, unique_devices long",
+        )
+
+    history = incremental.summary_history([summary((1, 1.0), (2, 5.0)), summary((2, 6.0)), summary((1, 1.0), (2, 6.0))])
+    stretches = {(r.local_date.day, r.from_run, r.to_run, r.total_consumption_kwh) for r in history.collect()}
+    assert stretches == {(1, 1, 1, 1.0), (1, 3, None, 1.0), (2, 1, 1, 5.0), (2, 2, None, 6.0)}
+
+
 def test_late_version_turns_unit_reject_into_duplicate(spark, scratch):
     devices, households = _dims(spark)
-    store = S.StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households, run_at=RUN_AT)
     store.apply(_lines(spark, BATCHES[0]), 0)
     assert {r.reject_kind for r in store.table("rejects").filter("reading_id = 'B'").collect()} == {"unknown_unit"}
     store.apply(_lines(spark, BATCHES[1]), 1)

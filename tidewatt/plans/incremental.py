@@ -21,14 +21,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
 from tidewatt.operators import versions
 from tidewatt.plans import curation, summaries
-from tidewatt.sources import sinks
 from tidewatt.sources.schemas import DAILY_SUMMARY_COLUMNS, INTERVAL_COLUMNS, REJECT_COLUMNS, TELEMETRY_COLUMNS
 
 
@@ -47,7 +47,7 @@ def touched_ids(delivery: DataFrame) -> DataFrame:
     return delivery.select(F.col("reading_id").alias("_touched_id")).distinct()
 
 
-def _touching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def touching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return df.join(ids, df["reading_id"].eqNullSafe(ids["_touched_id"]), how).select(*df.columns)
 
 
@@ -59,8 +59,8 @@ def merge_latest(stored_latest: DataFrame, delivery: DataFrame) -> DataFrame:
     usual ordering, so a replay that is not later loses or ties as it should.
     """
     ids = touched_ids(delivery)
-    kept = _touching(stored_latest, ids, "left_anti")
-    contenders = _new_lines(_touching(stored_latest, ids, "left_semi"), delivery.select(*TELEMETRY_COLUMNS))
+    kept = touching(stored_latest, ids, "left_anti")
+    contenders = _new_lines(touching(stored_latest, ids, "left_semi"), delivery.select(*TELEMETRY_COLUMNS))
     return kept.unionByName(versions.latest_readings(contenders))
 
 
@@ -118,19 +118,41 @@ def apply_delivery(
     """
     delivery = delivery.select(*TELEMETRY_COLUMNS)
     ids = touched_ids(delivery)
-    stored_touched = _touching(state.lines, ids, "left_semi")
-    touched_lines = _new_lines(stored_touched, delivery)
-    lines = _touching(state.lines, ids, "left_anti").unionByName(touched_lines)
+    touched_lines = _new_lines(touching(state.lines, ids, "left_semi"), delivery)
+    after = revise(state, ids, touched_lines, devices, households, zone, run_at, materialize)
+    lines = touching(state.lines, ids, "left_anti").unionByName(touched_lines)
+    return CuratedState(lines, after.intervals, after.rejects, after.summary)
 
+
+def revise(
+    state: CuratedState,
+    ids: DataFrame,
+    touched_lines: DataFrame,
+    devices: DataFrame,
+    households: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    run_at: dt.datetime | Column | None = None,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> CuratedState:
+    """The state's results with the readings ``ids`` judged anew by ``touched_lines``, all their versions.
+
+    A set-aside line that keeps its reject kind keeps the instant at which it took it.
+    """
     classified = curation.classify(touched_lines, devices)
     if materialize is not None:
         classified = materialize(classified, "classified")
     new_intervals = curation.interval_dataset_from_classified(classified, devices, households, zone)
-    new_rejects = curation.rejected_records_from_classified(classified, run_at)
 
-    old_intervals = _touching(state.intervals, ids, "left_semi")
-    intervals = _touching(state.intervals, ids, "left_anti").unionByName(new_intervals.select(*INTERVAL_COLUMNS))
-    rejects = _touching(state.rejects, ids, "left_anti").unionByName(new_rejects.select(*REJECT_COLUMNS))
+    old_intervals = touching(state.intervals, ids, "left_semi")
+    intervals = touching(state.intervals, ids, "left_anti").unionByName(new_intervals.select(*INTERVAL_COLUMNS))
+    earlier = touching(state.rejects, ids, "left_semi").select(
+        "ingest_seq", "reject_kind", F.col("rejected_at").alias("_earlier")
+    )
+    new_rejects = curation.rejected_records_from_classified(classified, run_at).join(
+        earlier, ["ingest_seq", "reject_kind"], "left"
+    )
+    new_rejects = new_rejects.withColumn("rejected_at", F.coalesce("_earlier", "rejected_at"))
+    rejects = touching(state.rejects, ids, "left_anti").unionByName(new_rejects.select(*REJECT_COLUMNS))
 
     days = _household_days(old_intervals).unionByName(_household_days(new_intervals)).distinct()
     on_days = (F.col("household_id") == F.col("_t_household")) & (F.col("report_date") == F.col("_t_date"))
@@ -139,7 +161,7 @@ def apply_delivery(
     summary = state.summary.join(days, summary_days, "left_anti").unionByName(
         recomputed.select(*DAILY_SUMMARY_COLUMNS)
     )
-    return CuratedState(lines=lines, intervals=intervals, rejects=rejects, summary=summary)
+    return CuratedState(touched_lines, intervals, rejects, summary)
 
 
 def changed_household_days(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -201,8 +223,19 @@ def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new snapshot table under the shared folder and return it read back."""
-    path = sinks.work_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def summary_history(published: list[DataFrame]) -> DataFrame:
+    """How long each household-day's figures stood, over the summaries that successive runs published.
+
+    One row per household-day and unbroken stretch of runs with the same figures; ``to_run`` is null
+    while the newest run still publishes them.
+    """
+    measures = ["total_consumption_kwh", "record_count", "unique_devices"]
+    runs = [summary.withColumn("run", F.lit(number).cast("long")) for number, summary in enumerate(published, 1)]
+    same_figures = Window.partitionBy("household_id", "local_date", *measures).orderBy("run")
+    stretches = reduce(DataFrame.unionByName, runs).withColumn("_stretch", F.col("run") - F.row_number().over(same_figures))
+    last = F.max("run")
+    return (
+        stretches.groupBy("household_id", "local_date", *measures, "_stretch")
+        .agg(F.min("run").alias("from_run"), F.when(last < len(published), last).alias("to_run"))
+        .select("household_id", "local_date", "from_run", "to_run", *measures)
+    )

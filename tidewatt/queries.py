@@ -8,6 +8,8 @@ Nothing is collected: the caller decides whether to write, count or show.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
 from tidewatt.plans import batch, curation, incremental, quality, summaries
+from tidewatt.plans.stored_curation import StoredCuration
 from tidewatt.sources import files, sinks
 from tidewatt.sources.schemas import INTERVAL
 from tidewatt.sources.tables import read_table, read_telemetry
@@ -356,63 +359,58 @@ def lines_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 # -- later deliveries -----------------------------------------------------------------------
 
 
-def merge_telemetry_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored latest-version table after the later delivery is merged into it."""
-    path = sinks.work_folder(spark, "latest")
-    versions.latest_readings(read_telemetry(spark, folder)).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    merged = incremental.merge_latest(stored, read_telemetry(spark, folder, "telemetry_updates"))
-    return incremental.publish(spark, merged, "latest")
+def _deliveries_applied(
+    spark: SparkSession, folder: str, later: tuple[str, ...], run_at: tuple[dt.datetime, ...] = ()
+) -> StoredCuration:
+    """Stored tables after the first delivery (update 0) and each later one, applied in turn."""
+    _, devices, households = _inputs(spark, folder)
+    store = StoredCuration(spark, sinks.work_folder(spark, "curated"), devices, households)
+    for update, name in enumerate(("telemetry", *later)):
+        lines = read_telemetry(spark, folder, name)
+        store.apply(lines, update, run_at[update] if run_at else as_of_instant(lines))
+    return store
 
 
-def _stored_build(spark: SparkSession, folder: str) -> incremental.CuratedState:
-    """A full build over the first delivery, written out as later deliveries find it."""
-    telemetry, devices, households = _inputs(spark, folder)
-    output = sinks.work_folder(spark, "base-build")
-    paths = batch.write_outputs(spark, telemetry, devices, households, output, run_at=as_of_instant(telemetry))
-    return incremental.CuratedState(
-        lines=telemetry,
-        intervals=batch.read_intervals(spark, paths),
-        rejects=batch.read_rejects(spark, paths),
-        summary=batch.read_summary(spark, paths),
-    )
+ONE_LATER = ("telemetry_updates",)
+TWO_LATER = ("telemetry_updates", "telemetry_updates_2")
+RUN_INSTANTS = tuple(dt.datetime(2026, month, day, tzinfo=dt.timezone.utc) for month, day in ((5, 8), (5, 23), (6, 7)))
 
 
-def _after_updates(spark: SparkSession, folder: str) -> tuple[incremental.CuratedState, incremental.CuratedState]:
-    _, devices, households = _inputs(spark, folder)
-    before = _stored_build(spark, folder)
-    updates = read_telemetry(spark, folder, "telemetry_updates")
-    after = incremental.apply_delivery(
-        before,
-        updates,
-        devices,
-        households,
-        run_at=as_of_instant(updates),
-        materialize=lambda df, name: incremental.publish(spark, df, name),
-    )
-    return before, after
+def merge_telemetry_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored latest-version table after the later delivery is merged into it."""
+    return _deliveries_applied(spark, folder, ONE_LATER).table("latest")
 
 
 def incremental_interval_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    _, after = _after_updates(spark, folder)
-    return incremental.publish(spark, after.intervals, "intervals")
+    """Curated rows after a later delivery, only the days it touches rewritten."""
+    return _deliveries_applied(spark, folder, ONE_LATER).table("intervals")
 
 
 def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    _, after = _after_updates(spark, folder)
-    return incremental.publish(spark, after.summary, "summary")
+    """The daily summary after a later delivery."""
+    return _deliveries_applied(spark, folder, ONE_LATER).table("summary")
+
+
+def incremental_rejected_records(
+    spark: SparkSession, folder: str, run_at: tuple[dt.datetime, ...] = RUN_INSTANTS
+) -> DataFrame:
+    """The audit table after two later deliveries; each row has the instant of the run that last revised it."""
+    return _deliveries_applied(spark, folder, TWO_LATER, run_at).table("rejects")
 
 
-def incremental_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    _, after = _after_updates(spark, folder)
-    return incremental.publish(spark, after.rejects, "rejects")
+def published_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each household-day's figures over three runs, and the runs that published it."""
+    store = _deliveries_applied(spark, folder, TWO_LATER)
+    return incremental.summary_history([store.table("summary", update) for update in store.updates()])
 
 
 def changed_household_days(spark: SparkSession, folder: str) -> DataFrame:
-    before, after = _after_updates(spark, folder)
-    return incremental.changed_household_days(before.summary, after.summary)
+    """Household-days that a later delivery added, removed or changed."""
+    store = _deliveries_applied(spark, folder, ONE_LATER)
+    return incremental.changed_household_days(store.table("summary", 0), store.table("summary", 1))
 
 
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
-    before, after = _after_updates(spark, folder)
-    return incremental.correction_impact(before.summary, after.summary)
+    """Energy per local date before and after a later delivery."""
+    store = _deliveries_applied(spark, folder, ONE_LATER)
+    return incremental.correction_impact(store.table("summary", 0), store.table("summary", 1))

@@ -1,49 +1,24 @@
 """Keeping the curated tables current while telemetry lines stream in.
 
-Lines are read with Structured Streaming from a folder of telemetry files;
-each micro-batch is applied with ``foreachBatch`` by the same code a later
-batch delivery uses (``plans.incremental``), so a streamed result always
-equals a batch build over the same lines.
-
-State lives in the output folder, never in executor memory:
-
-* ``lines/batch=<id>``          every line received, one partition per micro-batch
-* ``snapshots/<id>/<table>``    the curated tables after micro-batch ``<id>``
-* ``snapshots/<id>/_complete``  written last; a snapshot without it is unfinished
-
-A micro-batch reads the newest complete snapshot before its own id and the
-line partitions before its own id, and writes its partition and snapshot with
-overwrite. A batch that is replayed after a stop (Spark replays any batch
-whose commit it did not record in the checkpoint) therefore rewrites exactly
-what it wrote before, so no line is lost or counted twice. Version resolution
-reconsiders every stored version of each touched reading, so a correction of
-any age still replaces the version it supersedes; no watermark drops it.
-
-Each snapshot rewrites the curated tables whole. Older snapshots are removed
-once a newer one is complete, keeping the newest two; only snapshots written
-by the same ``StoredCuration`` object are ever removed.
+Lines are read with Structured Streaming from a folder of telemetry files.
+Each micro-batch is one update of the stored tables, applied with
+``foreachBatch`` by the same code as a batch delivery (``plans.stored_curation``),
+so a streamed result always equals a batch build over the same lines.
+
+State lives in the store's folder, never in executor memory. A micro-batch that
+Spark repeats after a stop is either published already, and then skipped, or was
+never visible. Every stored version of each touched reading is reconsidered, so
+a correction of any age replaces the version it supersedes; no watermark drops it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatt import DEFAULT_ZONE
-from tidewatt.plans import incremental
-from tidewatt.plans.incremental import CuratedState
-from tidewatt.sources import sinks
-from tidewatt.sources.schemas import DAILY_SUMMARY, INTERVAL, REJECTS, TELEMETRY_COLUMNS
+from tidewatt.plans.stored_curation import StoredCuration
 from tidewatt.sources.tables import typed_telemetry
 
-TABLES = ("intervals", "rejects", "summary", "latest")
-COMPLETE_MARK = "_complete"
-KEEP_SNAPSHOTS = 2
-
 
 def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Typed telemetry lines streamed from the Parquet files of ``folder``."""
@@ -52,138 +27,6 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     return typed_telemetry(raw)
 
 
-class StoredCuration:
-    """The curated tables of a stream, kept in ``output`` as micro-batch snapshots."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        devices: DataFrame,
-        households: DataFrame,
-        zone: str = DEFAULT_ZONE,
-        run_at: dt.datetime | None = None,
-    ) -> None:
-        self.spark = spark
-        self.output = output.rstrip("/")
-        self.devices = devices
-        self.households = households
-        self.zone = zone
-        self.run_at = run_at
-        self._written: list[int] = []
-
-    # -- layout -------------------------------------------------------------------------
-
-    def _lines_path(self) -> str:
-        return f"{self.output}/lines"
-
-    def _snapshot_path(self, batch_id: int) -> str:
-        return f"{self.output}/snapshots/{batch_id}"
-
-    def complete_snapshots(self) -> list[int]:
-        """Ids of the complete snapshots, oldest first (a listing of folder names only)."""
-        root = f"{self.output}/snapshots"
-        if not sinks.path_exists(self.spark, root):
-            return []
-        ids = []
-        for name in sinks.list_names(self.spark, root):
-            if name.lstrip("-").isdigit() and sinks.path_exists(self.spark, f"{root}/{name}/{COMPLETE_MARK}"):
-                ids.append(int(name))
-        return sorted(ids)
-
-    def latest_snapshot(self, before: int | None = None) -> int | None:
-        ids = [i for i in self.complete_snapshots() if before is None or i < before]
-        return ids[-1] if ids else None
-
-    # -- reading ------------------------------------------------------------------------
-
-    def _empty(self, schema) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    def lines(self, before: int | None = None) -> DataFrame:
-        path = self._lines_path()
-        if not sinks.path_exists(self.spark, path):
-            return self._empty(self._line_schema())
-        stored = self.spark.read.schema(self._line_schema().add("batch", "long")).parquet(path)
-        if before is not None:
-            stored = stored.filter(F.col("batch") < before)
-        return stored.select(*TELEMETRY_COLUMNS)
-
-    def _line_schema(self):
-        return typed_telemetry(self._empty("ingest_seq long")).schema
-
-    def table(self, name: str, snapshot: int | None = None) -> DataFrame:
-        """One curated table of a complete snapshot (the newest by default); empty before any."""
-        schema = {"intervals": INTERVAL, "rejects": REJECTS, "summary": DAILY_SUMMARY, "latest": None}[name]
-        schema = schema or self._line_schema()
-        snapshot = self.latest_snapshot() if snapshot is None else snapshot
-        if snapshot is None:
-            return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(f"{self._snapshot_path(snapshot)}/{name}")
-
-    def state(self, before: int | None = None) -> tuple[CuratedState, DataFrame]:
-        snapshot = self.latest_snapshot(before)
-        curated = CuratedState(
-            lines=self.lines(before),
-            intervals=self.table("intervals", snapshot) if snapshot is not None else self._empty(INTERVAL),
-            rejects=self.table("rejects", snapshot) if snapshot is not None else self._empty(REJECTS),
-            summary=self.table("summary", snapshot) if snapshot is not None else self._empty(DAILY_SUMMARY),
-        )
-        latest = self.table("latest", snapshot) if snapshot is not None else self._empty(self._line_schema())
-        return curated, latest
-
-    # -- writing ------------------------------------------------------------------------
-
-    def _write_snapshot(self, batch_id: int, curated: CuratedState, latest: DataFrame) -> None:
-        path = self._snapshot_path(batch_id)
-        for name, df in zip(TABLES, (curated.intervals, curated.rejects, curated.summary, latest)):
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
-        self.spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMPLETE_MARK}")
-        self._written.append(batch_id)
-        for old in self._written[:-KEEP_SNAPSHOTS]:
-            if old < batch_id:
-                sinks.remove_folder(self.spark, self._snapshot_path(old))
-        self._written = self._written[-KEEP_SNAPSHOTS:]
-
-    def _materializer(self, batch_id: int) -> Callable[[DataFrame, str], DataFrame]:
-        """Stores intermediate tables of one micro-batch inside its own snapshot folder."""
-
-        def materialize(df: DataFrame, name: str) -> DataFrame:
-            path = f"{self._snapshot_path(batch_id)}/_work_{name}"
-            df.write.mode("overwrite").parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path)
-
-        return materialize
-
-    def seed(self, telemetry: DataFrame, batch_id: int = -1) -> None:
-        """Store a batch build over ``telemetry`` as the snapshot streamed batches start from."""
-        self.apply(telemetry, batch_id)
-
-    def apply(self, delivery: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of lines; idempotent for a repeated ``batch_id``."""
-        delivery = delivery.select(*TELEMETRY_COLUMNS)
-        (
-            delivery.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self._lines_path())
-        )
-        received = f"{self._lines_path()}/batch={batch_id}"
-        if sinks.path_exists(self.spark, received):
-            delivery = self.spark.read.schema(self._line_schema()).parquet(received)
-        else:
-            delivery = self._empty(self._line_schema())
-        before, latest = self.state(before=batch_id)
-        after = incremental.apply_delivery(
-            before, delivery, self.devices, self.households, self.zone, self.run_at, self._materializer(batch_id)
-        )
-        self._write_snapshot(batch_id, after, incremental.merge_latest(latest, delivery))
-
-    def batch_writer(self) -> Callable[[DataFrame, int], None]:
-        return lambda batch, batch_id: self.apply(batch, batch_id)
-
-
 def start(
     lines: DataFrame,
     store: StoredCuration,
@@ -196,13 +39,8 @@ def start(
     by default, which processes what is there and stops).
     """
     return (
-        lines.writeStream.foreachBatch(store.batch_writer())
+        lines.writeStream.foreachBatch(store.apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-def latest_readings_after(store: StoredCuration) -> DataFrame:
-    """The stored latest-version table, one row per reading."""
-    return store.table("latest").select(*TELEMETRY_COLUMNS)
