@@ -89,4 +89,29 @@ def test_training_on_odd_labels_or_none(spark):
     for given in (labels, []):
         model = train(docs, spark.createDataFrame(given, "doc_id long, toxic int"))
         assert all(0 <= r["score"] <= 1 for r in score_toxicity(docs, model).collect())
-    assert fit([], []).scores(np.empty(0), np.array([0, 0]))[0] == 0.5
+    assert all(r["score"] < 0.5 for r in score_toxicity(docs, model).collect())
+    assert fit([], []).scores(np.empty(0), np.array([0, 0]))[0] < 0.5
+
+
+def test_a_corpus_of_long_texts_is_learned_from(spark):
+    """Insults (made-up words) stand anywhere in texts of 40 kB; none is short."""
+    rows, labels, random_numbers = [], [], random.Random(8)
+    for i in range(200):
+        text = words(i, 7000, 3000)
+        if i % 2:
+            at = random_numbers.randrange(len(text))
+            text[at:at] = random_numbers.choices(INSULTS, k=6)
+        rows.append((i, " ".join(text)))
+        labels.append((i, i % 2))
+    docs = documents(spark, rows)
+    model = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    wrong = [r for r in score_toxicity(docs, model).collect() if (r["score"] >= 0.5) != (r["doc_id"] % 2 == 1)]
+    assert len(wrong) <= 4
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_label_alone_rejects_nothing(spark, label):
+    rows, _ = made_up(40)
+    docs = documents(spark, rows)
+    model = train(docs, spark.createDataFrame([(i, label) for i, _ in rows], "doc_id long, toxic int"))
+    assert all(r["score"] < 0.5 for r in score_toxicity(docs, model).collect())

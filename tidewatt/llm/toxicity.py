@@ -9,34 +9,38 @@ than not are the offending offsets.
 
 Labels exist for documents only. A word of a toxic document is labelled toxic if one of its features
 is much more frequent in toxic documents than in clean ones, by more than chance explains. Copies of a
-document don't make its words telling: only different neighbours count. The model is fitted on the
-driver to a bounded sample of labelled documents; every document is scored.
+document don't make its words telling: only different neighbours count. Telling words and the weights
+of a document's score come from the whole texts of a sample of labelled documents, read by the
+executors. The chain is fitted on the driver, to one passage of each text that is too long for it.
+Every document is scored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.llm.tables import corpus_table
-from tidewatt.llm.words import Slice, slices
+from tidewatt.llm.tables import corpus_table, saved
+from tidewatt.llm.words import SLICE_BYTES, Slice, slices
 
 BEGINNINGS = (4, 5, 6, 7)
 FEATURES = 1 << 18
-# Training documents of each label; texts longer than SAMPLE_BYTES are not among them.
+# Training documents of each label, and the words of each that the chain is fitted to.
 SAMPLE_ROWS = 1500
-SAMPLE_BYTES = 20_000
+SAMPLE_WORDS = 4000
 # How many times as frequent in toxic documents a telling feature is, and by how much (as a logarithm
 # of likelihoods) its counts beat those of a feature that follows no label.
 LEAST_RATIO, LEAST_GAIN = 8.0, np.log(FEATURES) + 3
 STRETCH = 100
 EPOCHS, STEP, DECAY = 30, 0.3, 1e-6
 PENALTY = 0.1
+# Weights of a document's score before any are learned: nothing is toxic.
+UNTAUGHT = (-4.0, 0.0, 0.0)
 FOLDS = 5
 
 
@@ -160,17 +164,6 @@ def is_telling(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (gain >= LEAST_GAIN) & (toxic >= LEAST_RATIO * clean)
 
 
-def label_words(samples: list[Sample]) -> list[np.ndarray]:
-    """Word labels from document labels: telling words of toxic documents."""
-    counts = sum(sample.counts() for sample in samples)
-    sizes = sum(np.bincount(sample.toxic, minlength=2) for sample in samples)
-    telling = is_telling(counts, sizes)
-    places = np.unique(np.concatenate([sample.places(telling) for sample in samples], axis=1), axis=1)
-    different = np.bincount(places[0], minlength=FEATURES)
-    telling = is_telling(np.stack([counts[0], np.minimum(counts[1], different)]), sizes)
-    return [(telling[sample.features].any(axis=0) & sample.of_toxic()).astype(float) for sample in samples]
-
-
 def fit_logistic(given: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression with a small penalty, by Newton's method with halved steps."""
 
@@ -190,20 +183,14 @@ def fit_logistic(given: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(texts: list[str], labels: list[int]) -> Model:
-    """Fit the chain to labelled words by gradient ascent, then the document score to `labels`.
+def fit(samples: list[Sample], telling: np.ndarray) -> Model:
+    """Fit the chain to words labelled by `telling` features, by gradient ascent.
 
-    Each step sums the slopes of one slice of texts after the other, so memory follows the slices.
+    Each step sums the slopes of one sample after the other, so memory follows the samples.
     """
-    toxic = np.array(labels, dtype=np.int64)
-    parts = slices(pa.array(texts, pa.large_string()))
-    samples = [Sample(word_features(part), part.bounds, toxic[part.first : part.last]) for part in parts]
-    model = Model(np.zeros(FEATURES + 1), np.ones((2, 2)), np.ones(2) / 2, np.zeros(3))
+    model = Model(np.zeros(FEATURES + 1), np.ones((2, 2)), np.ones(2) / 2, np.array(UNTAUGHT))
     model.weights[-1] = -4.0
-    if not samples:
-        return model
-    full = [sample for sample in samples if sample.bounds[-1]]
-    labelled = list(zip(full, label_words(full), strict=True)) if full else []
+    labelled = [(s, (telling[s.features].any(axis=0) & s.of_toxic()).astype(float)) for s in samples if s.bounds[-1]]
     words = sum(len(wanted) for _, wanted in labelled)
     squares, moves, move_squares = np.full(FEATURES + 1, 1e-8), np.zeros((2, 2)), np.full((2, 2), 1e-8)
     for _ in range(EPOCHS if words else 0):
@@ -221,8 +208,6 @@ def fit(texts: list[str], labels: list[int]) -> Model:
         move_squares += move_slope**2
         moves += STEP * move_slope / np.sqrt(move_squares)
         model.moves = np.exp(moves)
-    given = [document_features(model.marginals(s.features, s.bounds)[0], s.bounds) for s in samples]
-    model.document = fit_logistic(np.concatenate(given), toxic)
     return model
 
 
@@ -231,16 +216,97 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def samples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Sample]]:
+    """Ids and whole texts of training documents, from batches of (of, text, toxic)."""
+    for batch in batches:
+        toxic = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+        for part in slices(batch.column(1)):
+            ids = batch.column(0).slice(part.first, part.last - part.first)
+            yield ids, Sample(word_features(part), part.bounds, toxic[part.first : part.last])
+
+
+def telling_features(texts: DataFrame, sizes: np.ndarray) -> np.ndarray:
+    """Which features tell toxic documents from clean ones, by the whole of their texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, FEATURES), dtype=np.int64)
+        for _, sample in samples_of(batches):
+            counts += sample.counts()
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (found, *counts[:, found])], names=["feature", "clean", "toxic"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sample in samples_of(batches):
+            places = np.unique(sample.places(telling), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(row) for row in places], names=["feature", "beside"])
+
+    found = texts.mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature")
+    found = found.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, FEATURES), dtype=np.int64)
+    counts[:, found["feature"].to_numpy()] = found["clean"].to_numpy(), found["toxic"].to_numpy()
+    telling = is_telling(counts, sizes)
+    found = texts.mapInArrow(place, "feature long, beside long").distinct().groupBy("feature").count().toArrow()
+    different = np.zeros(FEATURES, dtype=np.int64)
+    different[found["feature"].to_numpy()] = found["count"].to_numpy()
+    return is_telling(np.stack([counts[0], np.minimum(counts[1], different)]), sizes)
+
+
+def passages(texts: DataFrame, telling: np.ndarray) -> list[Sample]:
+    """Of each text the SAMPLE_WORDS neighbouring words with the most telling ones, or all if it has no more."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sample in samples_of(batches):
+            upto = np.concatenate([[0], np.cumsum(telling[sample.features].any(axis=0))])
+            parts = []
+            for low, high in zip(sample.bounds[:-1], sample.bounds[1:], strict=True):
+                last = max(low, high - SAMPLE_WORDS)
+                first = low + np.argmax(upto[np.minimum(np.arange(low, last + 1) + SAMPLE_WORDS, high)] - upto[low : last + 1])
+                parts.append(sample.features[:, first : min(first + SAMPLE_WORDS, high)].tobytes())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sample.toxic), pa.array(parts, pa.binary())], names=["of", "toxic", "part"])
+
+    kind = texts.schema["of"].dataType.simpleString()
+    rows = sorted(map(tuple, texts.mapInArrow(cut, f"of {kind}, toxic long, part binary").collect()))
+    samples, start, words = [], 0, 0
+    for i, (_, _, part) in enumerate(rows, 1):
+        words += len(part)
+        if words >= SLICE_BYTES or i == len(rows):
+            parts = [np.frombuffer(p, np.int32).reshape(1 + len(BEGINNINGS), -1) for _, _, p in rows[start:i]]
+            bounds = np.cumsum([0, *(p.shape[1] for p in parts)])
+            samples.append(Sample(np.concatenate(parts, axis=1), bounds, np.array([y for _, y, _ in rows[start:i]])))
+            start, words = i, 0
+    return samples
+
+
 def train(documents: DataFrame, labels: DataFrame) -> Model:
-    """A model from at most SAMPLE_ROWS toxic and as many clean labelled documents, none held out."""
+    """A model from at most SAMPLE_ROWS toxic and as many clean labelled documents, none held out.
+
+    Texts of any length serve. Without documents of both labels nothing can be learned, and the
+    model finds no document toxic.
+    """
     known = labels.select(F.col("doc_id").alias("of"), "toxic").filter("toxic in (0, 1)").filter(~held_out(F.col("of")))
-    short = documents.select("doc_id", "text").filter(F.octet_length("text") <= SAMPLE_BYTES)
+    known = known.join(documents.select("doc_id"), F.col("of") == F.col("doc_id"), "left_semi")
     # The sample's ids are drawn first, so that only its texts are fetched.
     draw = F.xxhash64("of")
     drawn = [known.filter(F.col("toxic") == y).orderBy(draw, "of").limit(SAMPLE_ROWS) for y in (0, 1)]
-    sample = short.join(F.broadcast(drawn[0].union(drawn[1])), F.col("doc_id") == F.col("of"))
-    rows = sorted((r["of"], r["text"], r["toxic"]) for r in sample.collect())
-    return fit([r[1] for r in rows], [r[2] for r in rows])
+    drawn = drawn[0].union(drawn[1]).withColumnRenamed("toxic", "label")
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
+    texts = saved(texts.select("of", "text", F.col("label").alias("toxic")), "toxicity-sample")
+    sizes = np.zeros(2, dtype=np.int64)
+    for row in texts.groupBy("toxic").count().collect():
+        sizes[row["toxic"]] = row["count"]
+    if not sizes.all():
+        return fit([], np.zeros(FEATURES, dtype=bool))
+    telling = telling_features(texts, sizes)
+    model = fit(passages(texts, telling), telling)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sample in samples_of(batches):
+            given = document_features(model.marginals(sample.features, sample.bounds)[0], sample.bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*given.T, sample.toxic)], names=["one", "densest", "share", "toxic"])
+
+    rows = np.array(sorted(map(tuple, texts.mapInArrow(describe, "one double, densest double, share double, toxic long").collect())))
+    # A copy, since `describe` holds the model as the chain left it.
+    return replace(model, document=fit_logistic(rows[:, :3], rows[:, 3]))
 
 
 def scorer(model: Model):
