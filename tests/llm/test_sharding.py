@@ -63,6 +63,20 @@ def test_a_text_that_fills_half_of_everything_is_split_evenly(spark):
     assert max(load.values()) < 1.05 * min(load.values())
 
 
+def test_a_text_that_fits_in_one_shard_stays_together(spark):
+    """Copies of one text are about 0.8 of a shard's equal part."""
+    copies = [(i, "the same text each time") for i in range(1000)]
+    others = [(i, " ".join(words(i, 4))) for i in range(1000, 5000)]
+    load, homes = Counter(), set()
+    for row in assigned(spark, [*copies, *others]):
+        load[row["shard"]] += row["size"]
+        if row["doc_id"] < 1000:
+            homes.add(row["shard"])
+    assert 0.5 < 24 * 1000 / (sum(load.values()) / 4) < 1
+    assert len(homes) == 1
+    assert max(load.values()) < 1.02 * min(load.values())
+
+
 def test_odd_rows_and_none(spark):
     assigned(spark, odd_documents())
     assert assigned(spark, []) == []

@@ -91,10 +91,10 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """A shard from 0 to `shards` - 1 and a slot in it for every document.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1; a null text has none), text_crc32, law
-    (``bytes``: shards are nearly equal in size), shard, slot (0, 1, 2 ... in each shard) and
-    grown_shard, which this law leaves null. Equal texts share a shard unless they fill more than
-    half a shard; then they are split evenly. An empty table gives an empty result; if there are
-    fewer groups than shards, some shards stay empty.
+    (``bytes``: shards are as equal in size as their groups allow), shard, slot (0, 1, 2 ... in each
+    shard) and grown_shard, which this law leaves null. Equal texts share a shard unless they are more
+    than a shard's equal part of all bytes; then they are split evenly. An empty table gives an empty
+    result; if there are fewer groups than shards, some shards stay empty.
     """
     text = F.coalesce("text", F.lit(""))
     rows = saved(
@@ -112,9 +112,9 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     piece = F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))
     spark = rows.sparkSession
 
-    # Bounded by the shards: LARGE_PER_SHARD groups, two of them with PIECES pieces, and the bundles.
+    # Bounded by the shards: LARGE_PER_SHARD groups, one of them with PIECES pieces, and the bundles.
     large = {r["group"]: r["bytes"] for r in groups.filter(is_large).collect()}
-    split = {group for group, size in large.items() if size > share // 2}
+    split = {group for group, size in large.items() if size > share}
     numbers, items = {}, {}
     for group in sorted(large):
         numbers[group] = bundles + len(items)
