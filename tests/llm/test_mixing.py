@@ -54,6 +54,19 @@ def test_targets_and_what_is_taken(spark, counts):
         assert target - largest[source] <= taken[source] <= target + 1e-6
 
 
+def test_room_that_long_documents_leave_is_filled(spark):
+    """Source "a" is wanted about half: 12,000 short documents and some as long as thousands of them."""
+    short = [(i, "five words in each text", "a") for i in range(12_000)]
+    long = [(20_000 + i, "word " * 25_000, "a") for i in range(6)]
+    other = [(30_000, "word " * 210_000, "bb")]
+    docs = documents(spark, [*short, *long, *other]).cache()
+    for seed in range(6):
+        rows = [r for r in mix(docs, weights=(1, 3), seed=seed).collect() if r["source"] == "a"]
+        left = rows[0]["target"] - sum(r["taken"] for r in rows)
+        assert 0 <= left
+        assert all(r["copies"] or r["size"] > left for r in rows)
+
+
 def test_reruns_agree_whatever_the_partitioning(spark):
     docs = documents(spark, rows_by_source({"a": 500, "bb": 100}))
     draw = lambda df: sorted((r["doc_id"], r["copies"]) for r in mix(df).collect())

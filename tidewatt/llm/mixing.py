@@ -3,7 +3,8 @@
 Each source has a target number of words. The ratio of target to size says how often each of its
 documents is wanted: the whole part are certain copies, the fraction is the chance of one more.
 For that one, documents rank by the odds of a random number divided by the odds of their chance
-(Pareto order sampling), and the first are taken until the source's target is met in words.
+(Pareto order sampling). In this order each is taken if the room left to the source's target, in
+words, still holds it.
 """
 
 from __future__ import annotations
@@ -16,10 +17,9 @@ from tidewatt.llm.tables import WORD, corpus_table, saved, uniform
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 SEED = 20_011
-# A source's documents are ranked in groups of about so many, and only one group document by document.
+# A source's documents are ranked in groups of about so many, and only one group at a time document by document.
 GROUP_ROWS = 4096
 SALTS = 32
-FILL_STEPS = 6
 
 
 def word_count(text: Column) -> Column:
@@ -51,20 +51,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
-def _fill(documents: DataFrame) -> DataFrame:
-    """Take documents in rank order until `room` words are used, passing over those that don't fit."""
-    by_source = Window.partitionBy("position")
-    ranked = by_source.orderBy("rank", "doc_id", "row").rowsBetween(Window.unboundedPreceding, 0)
-    documents = documents.withColumn("extra", F.lit(0))
-    for _ in range(FILL_STEPS):
-        fits = (F.col("extra") == 0) & (F.col("size") <= F.col("room"))
-        documents = (
-            documents.withColumn("upto", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(ranked))
-            .withColumn("now", fits & (F.col("upto") <= F.col("room")))
-            .withColumn("room", F.col("room") - F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).over(by_source))
-            .withColumn("extra", F.when(F.col("now"), 1).otherwise(F.col("extra")))
+def _stretches(ranked: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Which documents fit if each is taken, in the order of `at`, that the room left still holds.
+
+    Returns stretches of each source's order: documents after `start` and before `stop` (null: no
+    bound) are taken if their size is at most `room`. A stretch stops at the first document that its
+    earlier ones leave too little room for. The next one goes on from there with the room left, so
+    it has no use for longer documents, and the last one reaches the end of the source.
+    """
+    spark, kind = ranked.sparkSession, ranked.schema["at"].dataType.simpleString()
+    schema = f"position int, room double, start {kind}, stop {kind}"
+    earlier = Window.partitionBy("position").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("position").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    done, open_ends = [], [(r["position"], r["room"], None) for r in rooms.collect()]
+    while open_ends:
+        ends = spark.createDataFrame(open_ends, f"position int, room double, start {kind}")
+        fitting = ranked.join(F.broadcast(ends), "position").filter(
+            (F.col("size") <= F.col("room")) & (F.col("start").isNull() | (F.col("at") > F.col("start")))
+        )
+        edges = (
+            fitting.groupBy("position", "group").agg(F.sum("size").alias("words"), F.max("room").alias("room"))
+            .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+            .filter("before <= room and before + words > room")
+            .select("position", "group", "before")
         )
-    return documents
+        stops = (
+            fitting.join(F.broadcast(edges), ["position", "group"])
+            .withColumn("used", F.col("before") + F.sum("size").over(upto))
+            .filter("used > room")
+            .groupBy("position").agg(F.min(F.struct("at", (F.col("room") - F.col("used") + F.col("size")).alias("left"))).alias("stop"))
+        )
+        found = {r["position"]: r["stop"] for r in stops.collect()}
+        done += [(position, room, start, found[position]["at"] if position in found else None) for position, room, start in open_ends]
+        open_ends = [(position, stop["left"], stop["at"]) for position, stop in found.items() if stop["left"] >= 1]
+    return spark.createDataFrame(done, schema)
 
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
@@ -73,12 +93,14 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     Returns doc_id, source, size (words of the text, 0 for null), source_size, target, copies and
     taken (size * copies), one row for each input row. No document is taken more than `most` times.
     The draw depends on doc_id and seed alone, so reruns agree; repeated ids are told apart by
-    their text. Documents without words take no room. An empty table gives an empty result.
+    their text. Documents without words take no room. A source falls short of its target only by
+    less than any document that it could still take. An empty table gives an empty result.
     """
     sizes = saved(
         documents.select(
             "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("row"),
             uniform(seed, F.col("doc_id"), F.col("text")).alias("draw"),
+            F.monotonically_increasing_id().alias("nth"),  # tells repeated rows apart, which are alike otherwise
         ),
         "mix-sizes",
     )
@@ -94,35 +116,27 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     spread = sources.withColumnRenamed("source", "of").withColumn("of_salt", salts)
     salt = F.pmod(F.xxhash64("doc_id", "row"), F.lit(SALTS))
-    odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = (
+    placed = saved(
         sizes.join(spread, F.col("source").eqNullSafe(F.col("of")) & (salt == F.col("of_salt")))
-        .withColumn("rank", F.when(F.col("chance") > 0, odds))
-        .withColumn("group", F.floor(F.col("draw") * F.col("groups")))  # follows the rank within a source
-        .select("doc_id", "row", "source", "size", "source_size", "target", "certain", "rank", "position", "group")
-    )
-    room = F.col("target") - F.col("certain") * F.col("source_size")
-    earlier = Window.partitionBy("position").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = (
-        ranked.filter("rank is not null")
-        .groupBy("position", "group")
-        .agg(F.sum("size").alias("words"), F.max(room).alias("room"))
-        .withColumn("room", F.col("room") - F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        # The chance is the same throughout a source, so its odds rank as the draws do.
+        .withColumn("at", F.struct("draw", "doc_id", "row", "nth"))
+        .withColumn("group", F.floor(F.col("draw") * F.col("groups")))
+        .select("doc_id", "row", "source", "size", "source_size", "target", "certain", "chance", "position", "group", "at"),
+        "mix-ranked",
     )
-    placed = ranked.join(groups, ["position", "group"], "left")
-    at_edge = (F.col("room") > 0) & (F.col("room") < F.col("words")) & F.col("rank").isNotNull()
-    inside = F.when(F.col("rank").isNotNull() & (F.col("room") >= F.col("words")), 1).otherwise(0)
-    copies = F.col("certain") + F.col("extra")
-    columns = ["doc_id", "row", "source", "size", "source_size", "target", "certain", "extra"]
+    room = (F.col("target") - F.col("certain") * F.col("source_size")).alias("room")
+    stretches = _stretches(placed.filter("chance > 0").select("position", "group", "at", "size"), sources.filter("chance > 0").select("position", room))
+    stretches = stretches.groupBy(F.col("position").alias("of")).agg(F.collect_list(F.struct("start", "stop", "room")).alias("stretches"))
+    # Documents without words fit anywhere; the first stretch alone says whether they are drawn.
+    fits = F.exists("stretches", lambda s: (
+        (s["start"].isNull() | ((F.col("at") > s["start"]) & (F.col("size") > 0)))
+        & (s["stop"].isNull() | (F.col("at") < s["stop"])) & (F.col("size") <= s["room"])
+    ))
+    copies = F.col("certain") + F.when(fits, 1).otherwise(0)
     return (
-        placed.filter(~F.coalesce(at_edge, F.lit(False)))
-        .withColumn("extra", inside)
-        .select(columns)
-        .unionByName(_fill(placed.filter(at_edge)).select(columns))
-        .select(
-            "doc_id", "row", "source", "size", "source_size", "target", copies.alias("copies"),
-            (F.col("size") * copies).alias("taken"),
-        )
+        placed.join(F.broadcast(stretches), F.col("position") == F.col("of"), "left")
+        .withColumn("copies", copies)
+        .select("doc_id", "row", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
 
