@@ -23,10 +23,22 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents' texts under an id that also tells texts of one doc_id, or of none, apart."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("row")).alias("doc_id"), "text")
+
+
+def _without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that are not among `rejected`, which has ids of `_by_row`."""
+    rejected = rejected.select(F.col("doc_id.doc_id").alias("rejected_id"), F.col("doc_id.row").alias("rejected_row")).distinct()
+    same = docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (F.xxhash64(docs["text"]) == rejected["rejected_row"])
+    return docs.join(rejected, same, "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not likely toxic, by a model trained on the labelled ones."""
     model = train(docs, corpus_table(spark, folder, "labels"))
-    return _without(docs, score_toxicity(docs, model).filter("score >= 0.5"))
+    return _without_rows(docs, score_toxicity(_by_row(docs), model).filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, find_leaks(docs, corpus_table(spark, folder, "benchmark")))
+    return _without_rows(docs, find_leaks(_by_row(docs), corpus_table(spark, folder, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,6 +49,19 @@ def test_every_stage_takes_effect(spark, scratch):
     assert corpus_pipeline.assign_shards(spark, mixed, scratch).count() == sum(copies.values())
 
 
+def test_rejected_texts_go_whatever_their_id(spark, scratch):
+    """Toxic and leaked texts (made up here) without an id go; clean texts that share an id with one stay."""
+    rows, labels, items = corpus()
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = " ".join(words(7777, 100))
+    toxic, leak = " ".join([clean, *INSULTS]), f"{clean} {items[0][1]}"
+    for stage, bad in ((corpus_pipeline.drop_toxic, toxic), (corpus_pipeline.drop_benchmark_leaks, leak)):
+        docs = documents(spark, [*rows, (None, bad), (None, clean), (8000, bad), (8000, clean)])
+        left = stage(spark, docs, scratch).filter("doc_id is null or doc_id = 8000").collect()
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, clean), (8000, clean)]
+
+
 def test_run_ends_with_shards(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert {"doc_id", "shard", "slot"} <= set(result.columns)
