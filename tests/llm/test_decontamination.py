@@ -70,6 +70,12 @@ def test_planted_items(spark):
     assert found == whole | {(6, 200): 1.0, (8, 100): 0.75, (8, 300): 0.75}
 
 
+def test_short_items_are_found_as_whole_texts(spark):
+    items = [(1, "Forty two"), (2, "yes"), (3, "one two three four"), (4, "forty TWO")]
+    rows = [(1, " forty\ttwo\n"), (2, "forty two it is"), (3, "yes"), (4, "two forty"), (5, "one two three four"), (6, None), (7, "")]
+    assert leaks(spark, rows, items) == {(1, 1): 1.0, (1, 4): 1.0, (3, 2): 1.0, (5, 3): 1.0}
+
+
 def test_odd_rows_and_none(spark):
     items = [(1, None), (2, ""), (3, "too short"), (None, " ".join(words(5, 30))), (4, " ".join(words(1, 200_000, 100_000)[500:560]))]
     found = leaks(spark, [*odd_documents(), (1, " ".join(words(5, 30)))], items)

@@ -3,7 +3,8 @@
 An item and a document share tiles: the longest runs of words they have in common are marked first,
 then the longest among what is left, and so on, each word once. An item whose words are mostly
 covered has leaked, even if its passages stand in another order or apart. Runs of LEAST_TILE words
-that both share are the seeds; only their surroundings are tiled.
+that both share are the seeds; only their surroundings are tiled. An item too short for a seed has
+leaked if it is a document's whole text.
 
 Benchmark items are searched for in blocks of bounded size, each in one pass over the documents.
 """
@@ -78,12 +79,25 @@ class Items:
         self.sorted_seeds, self.owners = seeds[order], owners[order]
         self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[seeds & np.uint64(len(self.seen) - 1)] = True
+        self.short = defaultdict(list)
+        for owner, words in enumerate(self.words):
+            if 0 < len(words) < LEAST_TILE:
+                self.short[len(words), int(runs(words, len(words))[0])].append(owner)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the runs that some item has."""
         maybe = np.flatnonzero(self.seen[hashes & np.uint64(len(self.seen) - 1)])
         return maybe[np.isin(hashes[maybe], self.sorted_seeds)]
 
+    def whole(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Texts that equal an item of fewer than LEAST_TILE words, and that item."""
+        for length in sorted({length for length, _ in self.short}):
+            texts = np.flatnonzero(np.diff(bounds) == length)
+            if len(texts):
+                for text, found in zip(texts, runs(words, length)[bounds[texts]], strict=True):
+                    for owner in self.short.get((length, int(found)), ()):
+                        yield int(text), owner
+
     def search(self, words: np.ndarray, seeds: np.ndarray, places: np.ndarray, coverage: float) -> Iterator[tuple[int, float]]:
         """Items of which the document's words cover enough; `places` are its seeds in this index."""
         found = np.unique(seeds[places])
@@ -122,6 +136,10 @@ def searcher(items: Items, coverage: float):
                         rows.append(part.first + i)
                         owners.append(owner)
                         shares.append(share)
+                for i, owner in items.whole(words, part.bounds):
+                    rows.append(part.first + i)
+                    owners.append(owner)
+                    shares.append(1.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(owners, pa.int32()), pa.array(shares, pa.float64())],
                 names=["doc_id", "item", "coverage"],
@@ -134,9 +152,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COV
     """Documents that hold benchmark items: doc_id, item_id and the covered share of the item's words.
 
     One row for each document row and item with at least `coverage`; documents without leaks have
-    none. Words are compared with A-Z lower-cased. Null texts, and items of fewer than LEAST_TILE
-    words, which are too short to tell a leak from chance, are never found. Equal item texts are
-    reported under each of their ids.
+    none. Words are compared with A-Z lower-cased. Items of fewer than LEAST_TILE words are too short
+    to tell a leak from chance inside a longer text, and are found only as the whole text of a
+    document. Null texts are never found. Equal item texts are reported under each of their ids.
     """
     spark = documents.sparkSession
     documents, doc_type = documents.select("doc_id", "text"), documents.schema["doc_id"].dataType
