@@ -8,7 +8,9 @@ import pytest
 
 from conftest import rows_of, sql_rows
 from tidewatt import queries as Q
+from tidewatt.plans import curation, summaries
 from tidewatt.plans import reference_sql as R
+from tidewatt.sources.tables import read_table, read_telemetry
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -19,7 +21,6 @@ CASES = {
     "latest_readings": (Q.latest_readings, R.LATEST_READINGS_SQL),
     "incremental_interval_dataset": (Q.incremental_interval_dataset, R.COMBINED_INTERVAL_DATASET_SQL),
     "incremental_daily_summary": (Q.incremental_daily_summary, R.COMBINED_DAILY_SUMMARY_SQL),
-    "incremental_rejected_records": (Q.incremental_rejected_records, None),
     "merge_telemetry_updates": (Q.merge_telemetry_updates, R.COMBINED_LATEST_READINGS_SQL),
     "scan_telemetry_jsonl": (Q.scan_telemetry_jsonl, R.SCANNED_LINES_SQL),
     "lines_end_to_end": (Q.lines_end_to_end, R.LINES_DAILY_SUMMARY_SQL),
@@ -33,7 +34,7 @@ def _folder(data_root: str, name: str) -> str:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", [n for n, (_, sql) in CASES.items() if sql])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_root, folder, name):
     query, sql = CASES[name]
     path = _folder(data_root, folder)
@@ -41,13 +42,38 @@ def test_query_matches_sql(spark, data_root, folder, name):
     assert rows_of(df) == sql_rows(path, sql, df.columns)
 
 
+def _published(spark, path):
+    """The lines of each run: one delivery more each time."""
+    lines = None
+    for name in Q.DELIVERIES:
+        delivery = read_telemetry(spark, path, name)
+        lines = delivery if lines is None else lines.unionByName(delivery)
+        yield lines
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_incremental_rejects_equal_full_rebuild(spark, data_root, folder):
-    """Rejects after a later delivery equal the audit table of a build over both deliveries."""
-    from tidewatt.plans import curation
-    from tidewatt.sources.tables import read_combined_telemetry, read_table
+def test_incremental_rejects_equal_full_rebuilds(spark, data_root, folder):
+    """Rejects after two later deliveries equal a build over all; each is dated by the run that gave it its kind."""
+    path = _folder(data_root, folder)
+    devices, dated = read_table(spark, path, "devices"), {}
+    for lines, run_at in zip(_published(spark, path), Q.RUN_INSTANTS, strict=True):
+        rejects = curation.rejected_records(lines, devices, run_at)
+        kinds = {r.ingest_seq: r for r in rejects.select("ingest_seq", "reject_kind").collect()}
+        dated = {
+            seq: dated[seq] if seq in dated and dated[seq][0] == r.reject_kind else (r.reject_kind, run_at.replace(tzinfo=None))
+            for seq, r in kinds.items()
+        }
+    found = Q.incremental_rejected_records(spark, path)
+    assert {r.ingest_seq: (r.reject_kind, r.rejected_at) for r in found.collect()} == dated
+    assert rows_of(found.drop("rejected_at")) == rows_of(rejects.drop("rejected_at"))
 
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_summary_history_holds_what_each_run_published(spark, data_root, folder):
     path = _folder(data_root, folder)
-    incremental = Q.incremental_rejected_records(spark, path).drop("rejected_at")
-    full = curation.rejected_records(read_combined_telemetry(spark, path), read_table(spark, path, "devices"))
-    assert rows_of(incremental) == rows_of(full.drop("rejected_at"))
+    devices, households = read_table(spark, path, "devices"), read_table(spark, path, "households")
+    history = Q.published_summary_history(spark, path)
+    for run, lines in enumerate(_published(spark, path), 1):
+        published = summaries.daily_summary(curation.interval_dataset(lines, devices, households))
+        stood = history.filter((history.from_run <= run) & (history.to_run.isNull() | (history.to_run >= run)))
+        assert rows_of(stood, published.columns) == rows_of(published)

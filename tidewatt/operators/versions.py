@@ -82,10 +82,11 @@ def _version(columns: list[str]) -> Column:
     return F.struct(ingested_rank().alias("_rank"), F.col("ingest_seq"), *others)
 
 
-def latest_readings(telemetry: DataFrame) -> DataFrame:
-    """The latest version of each reading, all columns as delivered; one scan and one shuffle."""
-    latest = telemetry.groupBy("reading_id").agg(F.max(_version(TELEMETRY_COLUMNS)).alias("_latest"))
-    return latest.select(*[F.col(c if c == "reading_id" else f"_latest.{c}").alias(c) for c in TELEMETRY_COLUMNS])
+def latest_readings(telemetry: DataFrame, *more: str) -> DataFrame:
+    """The latest version of each reading, all columns as delivered and those in ``more``; one scan and one shuffle."""
+    columns = [*TELEMETRY_COLUMNS, *more]
+    latest = telemetry.groupBy("reading_id").agg(F.max(_version(columns)).alias("_latest"))
+    return latest.select(*[F.col(c if c == "reading_id" else f"_latest.{c}").alias(c) for c in columns])
 
 
 def reject_duplicates(telemetry: DataFrame) -> DataFrame:

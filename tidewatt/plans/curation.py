@@ -47,7 +47,11 @@ def classify(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
     ``reject_kind`` is null for kept lines. ``value_kwh`` is the converted
     value (the raw value for an unknown unit) and null for superseded lines.
     """
-    flagged = flag_latest(telemetry)
+    return judge(flag_latest(telemetry), devices)
+
+
+def judge(flagged: DataFrame, devices: DataFrame) -> DataFrame:
+    """Lines already flagged with ``is_latest``, classified as by ``classify``."""
     lookup = V.device_activity(devices).select(
         F.col("device_id").alias("_dev_id"), F.col("active").alias("_dev_active")
     )
@@ -76,14 +80,15 @@ def enriched_telemetry(kept: DataFrame, devices: DataFrame, households: DataFram
     return enrich_households(enrich_devices(V.fill_missing_values(kept), devices), households)
 
 
-def _intervals(kept: DataFrame, devices: DataFrame, households: DataFrame, zone: str) -> DataFrame:
-    return add_report_date(enriched_telemetry(kept, devices, households), zone).select(*INTERVAL_COLUMNS)
+def _intervals(kept: DataFrame, devices: DataFrame, households: DataFrame, zone: str, *more: str) -> DataFrame:
+    return add_report_date(enriched_telemetry(kept, devices, households), zone).select(*INTERVAL_COLUMNS, *more)
 
 
 def interval_dataset_from_classified(
-    classified: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE
+    classified: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE, *more: str
 ) -> DataFrame:
-    return _intervals(kept_lines(classified), devices, households, zone)
+    """Curated rows of the kept lines; ``more`` names telemetry columns to carry along."""
+    return _intervals(kept_lines(classified), devices, households, zone, *more)
 
 
 def latest_kept_lines(telemetry: DataFrame, devices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ span of time covered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
@@ -20,14 +20,19 @@ from tidewatt.functions.instants import (
     local_date,
     micros_between,
     minutes_between,
-    seconds_between,
 )
 from tidewatt.operators import validation as V
 from tidewatt.operators.versions import flag_latest, seq_of_key, version_key
 from tidewatt.sources.schemas import INTERVAL_COLUMNS
 
-HALF_HOUR_SECONDS = 1800
-LATE_AFTER_SECONDS = 3600
+SECOND, HALF_HOUR, HOUR = 1_000_000, 1_800_000_000, 3_600_000_000  # in microseconds
+
+# An asset: its flag in the household extract, its device type, and the metrics that its devices report.
+ASSETS = {
+    "solar": ("has_solar", "solar_inverter", ["solar_generation"]),
+    "battery": ("has_battery", "battery", ["battery_charge", "battery_discharge"]),
+    "ev_charger": ("has_ev_charger", "ev_charger", ["ev_charging"]),
+}
 
 
 def _sorted_distinct(col: str):
@@ -141,27 +146,27 @@ def correction_summary_daily(telemetry: DataFrame, zone: str = DEFAULT_ZONE) ->
 # -- delivery timing --------------------------------------------------------------------------
 
 
-def _lag_seconds():
-    return seconds_between("interval_end_utc", "ingested_at")
+def _lag():
+    return micros_between("interval_end_utc", "ingested_at")
 
 
 def ingestion_lag_by_device(telemetry: DataFrame) -> DataFrame:
     """Mean and largest delay from interval end to ingestion per reporting device."""
     timed = telemetry.filter(
         F.col("device_id").isNotNull() & F.col("interval_end_utc").isNotNull() & F.col("ingested_at").isNotNull()
-    ).withColumn("_lag", _lag_seconds())
+    ).withColumn("_lag", _lag())
     return timed.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.avg("_lag").alias("mean_lag_seconds"),
-        F.max("_lag").alias("max_lag_seconds"),
-        F.count_if(F.col("_lag") > LATE_AFTER_SECONDS).alias("late_lines"),
+        (F.avg("_lag") / F.lit(SECOND)).alias("mean_lag_seconds"),
+        F.floor(F.max("_lag") / F.lit(SECOND)).cast("long").alias("max_lag_seconds"),
+        F.count_if(F.col("_lag") > HOUR).alias("late_lines"),
     )
 
 
 def late_arrival_report(telemetry: DataFrame) -> DataFrame:
     """Lines per whole hour of delay between interval end and ingestion."""
     timed = telemetry.filter(F.col("interval_end_utc").isNotNull() & F.col("ingested_at").isNotNull())
-    return timed.groupBy(F.floor(_lag_seconds() / F.lit(3600)).cast("long").alias("lag_hours")).agg(
+    return timed.groupBy(F.floor(_lag() / F.lit(HOUR)).cast("long").alias("lag_hours")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_correction") == F.lit(True)).alias("corrections"),
         F.count_distinct("reading_id").alias("readings"),
@@ -180,7 +185,7 @@ def approx_lag_quantiles(telemetry: DataFrame, zone: str = DEFAULT_ZONE, accurac
         & F.col("interval_end_utc").isNotNull()
         & F.col("ingested_at").isNotNull()
     )
-    q = F.percentile_approx(_lag_seconds(), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(F.floor(_lag() / F.lit(SECOND)).cast("long"), [0.5, 0.9, 0.99], accuracy)
     return (
         timed.groupBy(local_date("interval_start_utc", zone).alias("report_date"))
         .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
@@ -208,7 +213,7 @@ def approx_distinct_readings_daily(telemetry: DataFrame, zone: str = DEFAULT_ZON
 def interval_bounds_check(telemetry: DataFrame) -> DataFrame:
     """Lines whose interval lacks a bound or is not exactly thirty minutes long."""
     start, end = F.col("interval_start_utc"), F.col("interval_end_utc")
-    bad = start.isNull() | end.isNull() | (micros_between(start, end) != F.lit(HALF_HOUR_SECONDS * 1_000_000))
+    bad = start.isNull() | end.isNull() | (micros_between(start, end) != F.lit(HALF_HOUR))
     return telemetry.filter(bad).select(
         "ingest_seq",
         "reading_id",
@@ -227,12 +232,12 @@ def missing_intervals(intervals: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("device_id").orderBy("interval_start_utc")
     paired = starts.withColumn("_prev", F.lag("interval_start_utc").over(w)).filter(F.col("_prev").isNotNull())
-    gap = seconds_between("_prev", "interval_start_utc")
-    return paired.filter(gap > HALF_HOUR_SECONDS).select(
+    gap = micros_between("_prev", "interval_start_utc")
+    return paired.filter(gap > HALF_HOUR).select(
         "device_id",
         F.timestamp_add("MINUTE", F.lit(30), F.col("_prev")).alias("gap_start"),
         F.col("interval_start_utc").alias("gap_end"),
-        F.floor(gap / F.lit(HALF_HOUR_SECONDS) - F.lit(1)).cast("long").alias("missing_slots"),
+        F.floor(gap / F.lit(HALF_HOUR) - F.lit(1)).cast("long").alias("missing_slots"),
     )
 
 
@@ -290,3 +295,39 @@ def duplicate_dimension_keys(households: DataFrame, devices: DataFrame) -> DataF
 
     return repeated(households, "households", "household_id").unionByName(repeated(devices, "devices", "device_id"))
 
+
+def household_asset_conflicts(households: DataFrame, devices: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Listed households whose flag for an asset, registered devices and curated readings disagree.
+
+    Each source states an asset of a household in a row of its own kind; one aggregate over all of them
+    compares the three. Readings filed under another household than their device's (null status) don't count.
+    """
+
+    def known_by(column: Column, values: dict[str, list[str]]) -> Column:
+        """The asset that a value stands for, null for none."""
+        return F.coalesce(*[F.when(column.isin(names), F.lit(asset)) for asset, names in values.items()])
+
+    flags = F.explode(F.array(*[
+        F.struct(F.lit(asset).alias("asset"), F.coalesce(F.col(flag), F.lit(False)).alias("flagged"))
+        for asset, (flag, _, _) in ASSETS.items()
+    ]))
+    no, yes = F.lit(False), F.lit(True)
+    listed = households.select("household_id", flags.alias("_of")).select(
+        "household_id", "_of.asset", yes.alias("_listed"), "_of.flagged", no.alias("registered"), no.alias("reported")
+    )
+    types = {asset: [kind] for asset, (_, kind, _) in ASSETS.items()}
+    registered = devices.filter(F.col("status") == "active").select(
+        "household_id", known_by(F.col("device_type"), types).alias("asset"), no.alias("_listed"), no.alias("flagged"),
+        yes.alias("registered"), no.alias("reported"),
+    )
+    metrics = {asset: names for asset, (_, _, names) in ASSETS.items()}
+    reported = intervals.filter(F.col("status").isNotNull()).select(
+        "household_id", known_by(F.col("metric"), metrics).alias("asset"), no.alias("_listed"), no.alias("flagged"),
+        no.alias("registered"), yes.alias("reported"),
+    )
+    statements = listed.unionByName(registered).unionByName(reported).filter(F.col("asset").isNotNull())
+    compared = statements.groupBy("household_id", "asset").agg(
+        *[F.bool_or(c).alias(c) for c in ("_listed", "flagged", "registered", "reported")]
+    )
+    agree = (F.col("flagged") == F.col("registered")) & (F.col("registered") == F.col("reported"))
+    return compared.filter(F.col("_listed") & ~agree).drop("_listed")

@@ -1,19 +1,21 @@
-"""Curated tables kept in a folder and brought up to date delivery by delivery.
+"""Curated tables kept in a folder and brought up to date row by row.
 
-Each update writes only what its lines touch, and publishes it at once:
+An update writes only rows that are new or changed, as small files of its own:
 
-* ``lines/update=<update>``     the lines received, in buckets by reading id, never rewritten
-* ``updates/<update>/<table>``  the curated tables' touched days, each day complete
-* ``manifests/<update>``        which folder holds each day of each table; written last
+* ``updates/<update>/latest``     readings whose latest version changed, with how it was judged
+* ``updates/<update>/replaced``   the lines whose earlier rows these replace, by ``ingest_seq``
+* ``updates/<update>/intervals``  the curated rows of those readings
+* ``updates/<update>/rejects``    lines set aside for the first time, or now for another reason
+* ``updates/<update>/summary``    household-days whose figures changed, also those that ended
+* ``manifests/<update>``          the folders that make up each table; written last
 
-A day is the local date of a reading's start. An update reads the earlier lines of the buckets its
-readings fall in, finds every version of those readings, and with them the days they stood or now
-stand on. Those days are computed anew; all other days keep their files. So an update's cost follows
-the days it touches and the versions of its readings, not the history.
+Readers take the newest finished manifest and leave out every row that a later update replaced. So an
+update that stopped midway is invisible, one that is already published is not applied again, and each
+published state can still be read. ``compact`` merges the pieces once there are many.
 
-Readers take the newest finished manifest. An update that stopped midway is therefore invisible, and
-one that is already published is not applied again. Files of earlier updates stay, so each published
-state can still be read; delete them when it is no longer needed.
+A superseded version never becomes the latest again. An update therefore needs the stored latest
+versions of its readings only, not their whole history. The stored summary is its own history: each
+row stands until a later update writes the same household-day.
 """
 
 from __future__ import annotations
@@ -21,24 +23,45 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatt import DEFAULT_ZONE
 from tidewatt.functions.instants import local_date
 from tidewatt.operators import versions
-from tidewatt.plans import incremental
+from tidewatt.plans import curation, summaries
 from tidewatt.sources import sinks
 from tidewatt.sources.schemas import DAILY_SUMMARY, INTERVAL, REJECTS, TELEMETRY_COLUMNS
 from tidewatt.sources.tables import typed_telemetry
 
-BUCKETS = 64
-NO_DAY = "none"
+TABLES = ("intervals", "rejects", "summary")
+HOUSEHOLD_DAY = ["household_id", "local_date"]
+MEASURES = ["total_consumption_kwh", "record_count", "unique_devices"]
+
+
+def _with(schema: T.StructType, more: str) -> T.StructType:
+    return T.StructType([*schema.fields, *T.StructType.fromDDL(more).fields])
+
+
+def changed_devices(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of devices (``device_id``) whose registry rows differ between two registries, in any column or number."""
+
+    def digest(registry: DataFrame, name: str) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in sorted(registry.columns)])
+        return registry.groupBy(F.col("device_id").cast("string").alias("device_id")).agg(
+            F.struct(F.count("*"), F.sum(row.cast("decimal(38,0)"))).alias(name)
+        )
+
+    both = digest(before, "_before").join(digest(after, "_after"), "device_id", "full_outer")
+    return both.filter(~F.col("_before").eqNullSafe(F.col("_after"))).select("device_id")
 
 
 class StoredCuration:
-    """The curated tables ``intervals``, ``rejects``, ``summary`` and ``latest`` in the folder ``output``."""
+    """The curated tables ``intervals``, ``rejects``, ``summary`` and ``latest`` in the folder ``output``.
+
+    ``tables`` names those to keep besides ``latest``; a summary needs the intervals.
+    """
 
     def __init__(
         self,
@@ -48,6 +71,7 @@ class StoredCuration:
         households: DataFrame,
         zone: str = DEFAULT_ZONE,
         run_at: dt.datetime | None = None,
+        tables: tuple[str, ...] = TABLES,
     ) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
@@ -55,101 +79,247 @@ class StoredCuration:
         self.households = households
         self.zone = zone
         self.run_at = run_at
+        self.tables = tables
         lines = typed_telemetry(spark.createDataFrame([], "ingest_seq long")).schema
-        self.schemas = {"intervals": INTERVAL, "rejects": REJECTS, "summary": DAILY_SUMMARY, "latest": lines}
+        self.schemas = {
+            "latest": _with(lines, "value_kwh double, reject_kind string, was_missing boolean, since long"),
+            "replaced": T.StructType.fromDDL("ingest_seq long, since long"),
+            "intervals": _with(INTERVAL, "ingest_seq long, since long"),
+            "rejects": _with(REJECTS, "since long"),
+            "summary": _with(DAILY_SUMMARY, "ended boolean, previous long, since long"),
+            "devices": devices.schema,
+        }
+        self.public = {"latest": lines, "intervals": INTERVAL, "rejects": REJECTS, "summary": DAILY_SUMMARY}
+        self._known: dict[str, list[tuple[str, str]]] = {}
+
+    # -- manifests --------------------------------------------------------------------------
 
     def _manifests(self) -> dict[int, str]:
-        """The finished manifest of each published update."""
+        """The finished manifest of each published update; the newest, where it was compacted."""
         root = f"{self.output}/manifests"
         names = [n for n in sinks.list_names(self.spark, root) if sinks.path_exists(self.spark, f"{root}/{n}/_SUCCESS")]
-        return {int(name.rsplit("-", 1)[0]): f"{root}/{name}" for name in names}
+        by_age = sorted(names, key=lambda name: int(name.rsplit("-", 2)[1]))
+        return {int(name.rsplit("-", 2)[0]): f"{root}/{name}" for name in by_age}
 
     def updates(self) -> list[int]:
         """Ids of the published updates, oldest first."""
         return sorted(self._manifests())
 
-    def _live(self, before: float = float("inf")) -> dict[tuple[str, str], str]:
-        """Folder of each (table, day), and of each update's lines, as published before an update."""
+    def _pieces(self, update: int | None = None) -> list[tuple[str, str]]:
+        """Table and folder of each piece that makes up the state after ``update`` (default: the newest)."""
         manifests = self._manifests()
-        earlier = [update for update in manifests if update < before]
-        if not earlier:
-            return {}
-        rows = self.spark.read.schema("name string, part string, folder string").json(manifests[max(earlier)])
-        return {(row["name"], row["part"]): row["folder"] for row in rows.collect()}  # a row a day and table
+        published = [u for u in manifests if update is None or u <= update]
+        if not published:
+            return []
+        path = manifests[max(published)]
+        if path not in self._known:
+            rows = self.spark.read.schema("name string, folder string").json(path).collect()  # a few rows an update
+            self._known[path] = [tuple(row) for row in rows]
+        return self._known[path]
+
+    def _publish(self, update: int, pieces: list[tuple[str, str]]) -> None:
+        generation = len(sinks.list_names(self.spark, f"{self.output}/manifests"))
+        path = f"{self.output}/manifests/{update}-{generation}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(pieces, "name string, folder string").coalesce(1).write.json(path)
 
-    def _read(self, schema: T.StructType, folders: list[str]) -> DataFrame:
+    # -- reading ----------------------------------------------------------------------------
+
+    def _read(self, pieces: list[tuple[str, str]], name: str) -> DataFrame:
+        folders = [f"{self.output}/{folder}" for table, folder in pieces if table == name]
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.output}/{folder}" for folder in folders])
-        return rows.select(*schema.fieldNames())
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
 
-    def _days(self, live: dict, name: str, days: set[str] | None = None) -> DataFrame:
-        wanted = [folder for (table, day), folder in live.items() if table == name and (days is None or day in days)]
-        return self._read(self.schemas[name], sorted(wanted))
+    def _live(self, pieces: list[tuple[str, str]], name: str) -> DataFrame:
+        """A table's rows that no later update replaced."""
+        rows = self._read(pieces, name)
+        if name == "summary":
+            if sum(table == name for table, _ in pieces) > 1:
+                newest = F.max(F.struct("since", "ended", *MEASURES)).alias("_newest")
+                rows = rows.groupBy(*HOUSEHOLD_DAY).agg(newest).select(*HOUSEHOLD_DAY, "_newest.*")
+            return rows.filter("not ended")
+        if not any(table == "replaced" for table, _ in pieces):
+            return rows
+        replaced = self._read(pieces, "replaced")
+        later = (rows["ingest_seq"] == replaced["ingest_seq"]) & (rows["since"] < replaced["since"])
+        return rows.join(replaced, later, "left_anti")
 
     def table(self, name: str, update: int | None = None) -> DataFrame:
         """A table as the newest update published it, or as ``update`` did; empty before any."""
-        return self._days(self._live() if update is None else self._live(before=update + 1), name)
+        return self._live(self._pieces(update), name).select(*self.public[name].fieldNames())
 
-    def _lines(self, live: dict, buckets: list[int]) -> DataFrame:
-        """Lines of earlier updates in some buckets; other buckets' files are not read."""
-        schema = self.schemas["latest"]
-        folders = sorted(f"{self.output}/{folder}" for (table, _), folder in live.items() if table == "lines")
-        if not folders:
-            return self._read(schema, [])
-        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-        lines = self.spark.read.schema(stored).option("basePath", f"{self.output}/lines").parquet(*folders)
-        return lines.filter(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
-
-    def _write_days(self, df: DataFrame, folder: str, day: Column) -> dict[str, str]:
-        """Write a table's touched days; returns the folder of each day that has rows."""
-        path = f"{self.output}/{folder}"
-        by_day = df.withColumn("day", F.coalesce(day.cast("string"), F.lit(NO_DAY)))
-        by_day.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
-        names = [name for name in sinks.list_names(self.spark, path) if name.startswith("day=")]
-        return {name.removeprefix("day="): f"{folder}/{name}" for name in names}
+    def summary_history(self) -> DataFrame:
+        """Every version of each household-day's figures: the first and last update (``from_run``, ``to_run``) that
+        published it; ``to_run`` is null while it stands."""
+        following = Window.partitionBy(*HOUSEHOLD_DAY).orderBy("since")  # a row an update at most
+        rows = self._read(self._pieces(), "summary").withColumn("to_run", F.lead("previous").over(following))
+        return rows.filter("not ended").select(*HOUSEHOLD_DAY, F.col("since").alias("from_run"), "to_run", *MEASURES)
+
+    def registry(self, update: int | None = None) -> DataFrame:
+        """The device registry that the tables follow."""
+        pieces = self._pieces(update)
+        stored = [piece for piece in pieces if piece[0] == "devices"]
+        return self._read(stored[-1:], "devices") if stored else self.devices
+
+    # -- updating ---------------------------------------------------------------------------
 
     def apply(self, delivery: DataFrame, update: int, run_at: dt.datetime | Column | None = None) -> None:
-        """Publish the tables after a delivery of lines; nothing happens if ``update`` is published already."""
+        """Publish the tables after a delivery of lines; nothing happens if ``update`` is published already.
+
+        A line is known by its ``ingest_seq``: one that is delivered again is the same line.
+        """
         if update in self._manifests():
             return
-        live, name = self._live(before=update), f"{update}-{uuid.uuid4().hex[:8]}"
-        folder, received = f"updates/{name}", f"lines/update={name}"
-        bucket = F.pmod(F.xxhash64("reading_id"), F.lit(BUCKETS)).cast("int")
-        by_bucket = delivery.select(*TELEMETRY_COLUMNS, bucket.alias("bucket")).hint("rebalance", F.col("bucket"))
-        by_bucket.write.partitionBy("bucket").parquet(f"{self.output}/{received}")
-        names = sinks.list_names(self.spark, f"{self.output}/{received}")
-        buckets = [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
-        delivery = self._read(self.schemas["latest"], [received])
-
-        ids = incremental.touched_ids(delivery)
-        lines = incremental.touching(self._lines(live, buckets), ids, "left_semi").unionByName(delivery)
-        # A line is known by its place in the deliveries: one that is delivered again is the same line.
-        lines.dropDuplicates(["ingest_seq"]).write.parquet(f"{self.output}/{folder}/touched")
-        lines = self._read(self.schemas["latest"], [f"{folder}/touched"])
-        start_day = local_date("interval_start_utc", self.zone)
-        touched = lines.select(F.coalesce(start_day.cast("string"), F.lit(NO_DAY))).distinct()
-        days = {row[0] for row in touched.collect()}  # at most the days of the history
-
-        def written(df: DataFrame, table: str) -> DataFrame:
-            df.write.parquet(f"{self.output}/{folder}/{table}")
-            return self._read(df.schema, [f"{folder}/{table}"])
-
-        old = incremental.CuratedState(lines, *[self._days(live, t, days) for t in ("intervals", "rejects", "summary")])
-        run_at = self.run_at if run_at is None else run_at
-        new = incremental.revise(old, ids, lines, self.devices, self.households, self.zone, run_at, written)
-        latest = incremental.touching(self._days(live, "latest", days), ids, "left_anti")
-        tables = {
-            "intervals": (new.intervals, F.col("report_date")),
-            "rejects": (new.rejects, start_day),
-            "summary": (new.summary, F.col("local_date")),
-            "latest": (latest.unionByName(versions.latest_readings(lines)), start_day),
-        }
-        live = {key: place for key, place in live.items() if key[0] == "lines" or key[1] not in days}
-        live["lines", name] = received
-        for table, (df, day) in tables.items():
-            live |= {(table, d): place for d, place in self._write_days(df, f"{folder}/{table}", day).items()}
-        manifest = self.spark.createDataFrame(
-            [(*key, place) for key, place in live.items()], "name string, part string, folder string"
+        pieces, writer = self._pieces(update), _Update(self, update)
+        delivery = delivery.select(*TELEMETRY_COLUMNS)
+        old = None
+        if pieces:
+            delivery = writer.write("received", delivery.dropDuplicates(["ingest_seq"]))
+            delivery = self._unknown(delivery, pieces)
+            ids = delivery.select(F.col("reading_id").alias("_id")).distinct()
+            latest = self._live(pieces, "latest")
+            old = latest.join(ids, latest["reading_id"].eqNullSafe(ids["_id"]), "left_semi").drop("since")
+            old = writer.write("earlier", old)
+            contenders = delivery.withColumn("known", F.lit(False)).unionByName(
+                old.select(*TELEMETRY_COLUMNS, F.lit(True).alias("known"))
+            )
+            changed = versions.latest_readings(contenders, "known").filter("not known").drop("known")
+        else:
+            changed = versions.latest_readings(delivery)
+        latest = writer.write_latest(changed, self.registry(update))
+        losers = delivery
+        if old is not None:
+            ids = latest.select(F.col("reading_id").alias("_id"))
+            old = old.join(ids, old["reading_id"].eqNullSafe(ids["_id"]), "left_semi")
+            losers = delivery.unionByName(old.select(*TELEMETRY_COLUMNS))
+        superseded = losers.join(latest.select("ingest_seq"), "ingest_seq", "left_anti").select(*TELEMETRY_COLUMNS)
+        if old is None:
+            superseded = superseded.dropDuplicates(["ingest_seq"])
+        writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
+
+    def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]]) -> DataFrame:
+        """The delivered lines that were not delivered before. Later lines have a greater ``ingest_seq``, as a rule."""
+        newest = self._read(pieces, "latest").agg(F.max("ingest_seq")).first()[0]
+        if newest is None or not delivery.filter(F.col("ingest_seq") <= newest).take(1):
+            return delivery
+        for name in ("latest", "rejects"):
+            delivery = delivery.join(self._read(pieces, name).select("ingest_seq"), "ingest_seq", "left_anti")
+        return delivery.select(*TELEMETRY_COLUMNS)
+
+    def apply_registry(self, devices: DataFrame, update: int, run_at: dt.datetime | Column | None = None) -> None:
+        """Publish the tables after a later device registry; it applies to all readings, earlier ones too.
+
+        Only readings of devices whose registry rows differ are judged and written anew. Nothing happens if
+        none differs, or if ``update`` is published already.
+        """
+        if update in self._manifests():
+            return
+        pieces, writer = self._pieces(update), _Update(self, update)
+        devices = devices.select(*self.devices.columns)
+        changed = writer.write("changed", changed_devices(self.registry(update), devices))
+        if not changed.take(1):
+            return
+        devices = writer.write("devices", devices)
+        old = writer.write("earlier", self._live(pieces, "latest").join(changed, "device_id", "left_semi").drop("since"))
+        latest = writer.write_latest(old.select(*TELEMETRY_COLUMNS), devices)
+        writer.finish(pieces, latest, old, None, self.run_at if run_at is None else run_at)
+
+    def compact(self) -> None:
+        """Merge the pieces of the newest state, so that readers need not leave out replaced rows any more."""
+        pieces, update = self._pieces(), max(self._manifests())
+        writer = _Update(self, update)
+        for name in ("latest", *(t for t in self.tables if t != "summary")):
+            writer.write(name, self._live(pieces, name).withColumn("since", F.lit(update).cast("long")))
+        self._publish(update, [p for p in pieces if p[0] in ("summary", "devices")] + writer.pieces)
+
+
+class _Update:
+    """Writes one update's pieces."""
+
+    def __init__(self, store: StoredCuration, update: int) -> None:
+        self.store, self.update = store, update
+        self.folder = f"updates/{update}-{uuid.uuid4().hex[:8]}"
+        self.pieces: list[tuple[str, str]] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows to a folder of this update and read them back; those of a table become its piece."""
+        folder, schema = f"{self.folder}/{name}", self.store.schemas.get(name)
+        if schema is not None:
+            if "since" in schema.fieldNames():
+                df = df.withColumn("since", F.lit(self.update).cast("long"))
+            df = df.select(*schema.fieldNames())
+            self.pieces.append((name, folder))
+        df.write.parquet(f"{self.store.output}/{folder}")
+        return self.store.spark.read.schema(df.schema).parquet(f"{self.store.output}/{folder}")
+
+    def write_latest(self, latest: DataFrame, devices: DataFrame) -> DataFrame:
+        """The readings' latest versions with how they are judged, in order of device within each file."""
+        if self.store.tables:
+            judged = curation.judge(latest.withColumn("is_latest", F.lit(True)), devices)
+        else:
+            nothing = F.lit(None)
+            judged = latest.withColumns(
+                {"value_kwh": nothing.cast("double"), "reject_kind": nothing.cast("string"), "was_missing": nothing.cast("boolean")}
+            )
+        return self.write("latest", judged.sortWithinPartitions("device_id"))
+
+    def finish(
+        self, pieces: list[tuple[str, str]], latest: DataFrame, old: DataFrame | None, superseded: DataFrame | None,
+        run_at: dt.datetime | Column | None,
+    ) -> None:
+        """Write the other tables' rows and publish. ``old`` are the latest versions that ``latest`` replaces."""
+        store = self.store
+        if old is not None:
+            self.write("replaced", old.select("ingest_seq"))
+        if "rejects" in store.tables:
+            self.write("rejects", self._rejects(pieces, latest, superseded, run_at))
+        if "intervals" in store.tables:
+            own = any(name == "devices" for name, _ in self.pieces)
+            devices = store._read(self.pieces, "devices") if own else store.registry(self.update)
+            new = curation.interval_dataset_from_classified(latest, devices, store.households, store.zone, "ingest_seq")
+            # Files hold few days each, so that a day's rows are found by the files' own statistics.
+            self.write("intervals", new.hint("rebalance", F.col("report_date")).sortWithinPartitions("report_date"))
+        if "summary" in store.tables:
+            self.write("summary", self._summary(pieces, latest, old))
+        kept = [piece for piece in pieces if piece[0] != "devices" or not any(name == "devices" for name, _ in self.pieces)]
+        store._publish(self.update, kept + self.pieces)
+
+    def _rejects(
+        self, pieces: list[tuple[str, str]], latest: DataFrame, superseded: DataFrame | None, run_at: dt.datetime | Column | None
+    ) -> DataFrame:
+        if superseded is not None:
+            older = superseded.withColumns({
+                "value_kwh": F.lit(None).cast("double"), "reject_kind": F.lit("duplicates"), "was_missing": F.lit(False),
+            })
+            return curation.rejected_records_from_classified(latest.drop("since").unionByName(older), run_at)
+        # The same lines, judged again: those that keep their kind keep the instant at which they took it.
+        earlier = self.store._live(pieces, "rejects").select("ingest_seq", "reject_kind", F.col("rejected_at").alias("_earlier"))
+        rejects = curation.rejected_records_from_classified(latest, run_at).join(earlier, ["ingest_seq", "reject_kind"], "left")
+        return rejects.withColumn("rejected_at", F.coalesce("_earlier", "rejected_at"))
+
+    def _summary(self, pieces: list[tuple[str, str]], latest: DataFrame, old: DataFrame | None) -> DataFrame:
+        """Household-days of changed readings whose figures are no longer those stored."""
+        store = self.store
+        published = store._live(pieces + self.pieces, "intervals")
+        if old is None:
+            return summaries.daily_summary(published).withColumns(
+                {"ended": F.lit(False), "previous": F.lit(None).cast("long")}
+            )
+        kept = latest.select(*old.columns).unionByName(old).filter("reject_kind is null and household_id is not null")
+        days = kept.select("household_id", local_date("interval_start_utc", store.zone).alias("local_date")).distinct()
+        days = self.write("days", days.filter("local_date is not null"))
+        first, last = days.agg(F.min("local_date"), F.max("local_date")).first()
+        published = published.filter(F.col("report_date").between(F.lit(first), F.lit(last)))
+        on_day = (published["household_id"] == days["household_id"]) & (published["report_date"] == days["local_date"])
+        after = summaries.daily_summary(published.join(days, on_day, "left_semi")).withColumn("_after", F.lit(True))
+        before = store._live(pieces, "summary").join(days, HOUSEHOLD_DAY, "left_semi").select(
+            *HOUSEHOLD_DAY, *[F.col(m).alias(f"_{m}") for m in MEASURES], F.lit(True).alias("_before")
+        )
+        both = after.join(before, HOUSEHOLD_DAY, "full_outer")
+        same = F.col("_after").eqNullSafe(F.col("_before"))
+        for m in MEASURES:
+            same = same & F.col(m).eqNullSafe(F.col(f"_{m}"))
+        previous = max(u for u in store.updates() if u < self.update)
+        return both.filter(~same).withColumns(
+            {"ended": F.col("_after").isNull(), "previous": F.lit(previous).cast("long")}
         )
-        manifest.coalesce(1).write.json(f"{self.output}/manifests/{name}")

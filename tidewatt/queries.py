@@ -18,7 +18,7 @@ from tidewatt.functions.instants import local_date, minutes_between
 from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
-from tidewatt.plans import batch, curation, incremental, quality, summaries
+from tidewatt.plans import batch, curation, monitoring, quality, summaries, summary_changes
 from tidewatt.plans.stored_curation import StoredCuration
 from tidewatt.sources import files, sinks
 from tidewatt.sources.schemas import INTERVAL
@@ -309,6 +309,25 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_dimension_keys(read_table(spark, folder, "households"), read_table(spark, folder, "devices"))
 
 
+def household_asset_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    households, devices = read_table(spark, folder, "households"), read_table(spark, folder, "devices")
+    return quality.household_asset_conflicts(households, devices, interval_dataset(spark, folder))
+
+
+def delivery_quality_alerts(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Reject rates of three deliveries as they arrived, against the delivery before."""
+    deliveries = [read_telemetry(spark, folder, name) for name in DELIVERIES]
+    return monitoring.delivery_quality(deliveries, read_table(spark, folder, "devices"), factor)
+
+
+def batch_quality_invariant(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch run, and whether the tables it wrote account for every input line."""
+    telemetry, devices, households = _inputs(spark, folder)
+    output = sinks.work_folder(spark, "accounted-run")
+    paths = batch.write_outputs(spark, telemetry, devices, households, output, run_at=as_of_instant(telemetry))
+    return monitoring.batch_accounts(spark, telemetry, devices, households, paths)
+
+
 # -- files in and out -----------------------------------------------------------------------
 
 
@@ -360,57 +379,62 @@ def lines_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deliveries_applied(
-    spark: SparkSession, folder: str, later: tuple[str, ...], run_at: tuple[dt.datetime, ...] = ()
+    spark: SparkSession, folder: str, names: tuple[str, ...], tables: tuple[str, ...], run_at: tuple[dt.datetime, ...] = ()
 ) -> StoredCuration:
-    """Stored tables after the first delivery (update 0) and each later one, applied in turn."""
-    _, devices, households = _inputs(spark, folder)
-    store = StoredCuration(spark, sinks.work_folder(spark, "curated"), devices, households)
-    for update, name in enumerate(("telemetry", *later)):
+    """Stored tables after each delivery in turn; the first is run 1."""
+    devices, households = read_table(spark, folder, "devices"), read_table(spark, folder, "households")
+    store = StoredCuration(spark, sinks.work_folder(spark, "curated"), devices, households, tables=tables)
+    for run, name in enumerate(names, 1):
         lines = read_telemetry(spark, folder, name)
-        store.apply(lines, update, run_at[update] if run_at else as_of_instant(lines))
+        store.apply(lines, run, run_at[run - 1] if run_at else as_of_instant(lines))
     return store
 
 
-ONE_LATER = ("telemetry_updates",)
-TWO_LATER = ("telemetry_updates", "telemetry_updates_2")
+TWO_DELIVERIES = ("telemetry", "telemetry_updates")
+DELIVERIES = ("telemetry", "telemetry_updates", "telemetry_updates_2")
 RUN_INSTANTS = tuple(dt.datetime(2026, month, day, tzinfo=dt.timezone.utc) for month, day in ((5, 8), (5, 23), (6, 7)))
+SUMMARY = ("intervals", "summary")
 
 
 def merge_telemetry_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored latest-version table after the later delivery is merged into it."""
-    return _deliveries_applied(spark, folder, ONE_LATER).table("latest")
+    lines = read_telemetry(spark, folder)
+    nothing = spark.createDataFrame([], "device_id string")  # versions don't depend on the dimensions
+    store = StoredCuration(spark, sinks.work_folder(spark, "latest"), nothing, nothing, tables=())
+    store.apply(lines, 1)
+    store.apply(read_telemetry(spark, folder, "telemetry_updates"), 2)
+    return store.table("latest")
 
 
 def incremental_interval_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated rows after a later delivery, only the days it touches rewritten."""
-    return _deliveries_applied(spark, folder, ONE_LATER).table("intervals")
+    """Curated rows after a later delivery, only those of changed readings rewritten."""
+    return _deliveries_applied(spark, folder, TWO_DELIVERIES, ("intervals", "rejects")).table("intervals")
 
 
 def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary after a later delivery."""
-    return _deliveries_applied(spark, folder, ONE_LATER).table("summary")
+    return _deliveries_applied(spark, folder, TWO_DELIVERIES, SUMMARY).table("summary")
 
 
 def incremental_rejected_records(
     spark: SparkSession, folder: str, run_at: tuple[dt.datetime, ...] = RUN_INSTANTS
 ) -> DataFrame:
     """The audit table after two later deliveries; each row has the instant of the run that last revised it."""
-    return _deliveries_applied(spark, folder, TWO_LATER, run_at).table("rejects")
+    return _deliveries_applied(spark, folder, DELIVERIES, ("rejects",), run_at).table("rejects")
 
 
 def published_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each household-day's figures over three runs, and the runs that published it."""
-    store = _deliveries_applied(spark, folder, TWO_LATER)
-    return incremental.summary_history([store.table("summary", update) for update in store.updates()])
+    return _deliveries_applied(spark, folder, DELIVERIES, SUMMARY).summary_history()
 
 
 def changed_household_days(spark: SparkSession, folder: str) -> DataFrame:
     """Household-days that a later delivery added, removed or changed."""
-    store = _deliveries_applied(spark, folder, ONE_LATER)
-    return incremental.changed_household_days(store.table("summary", 0), store.table("summary", 1))
+    store = _deliveries_applied(spark, folder, TWO_DELIVERIES, SUMMARY)
+    return summary_changes.changed_household_days(store.table("summary", 1), store.table("summary", 2))
 
 
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Energy per local date before and after a later delivery."""
-    store = _deliveries_applied(spark, folder, ONE_LATER)
-    return incremental.correction_impact(store.table("summary", 0), store.table("summary", 1))
+    store = _deliveries_applied(spark, folder, TWO_DELIVERIES, SUMMARY)
+    return summary_changes.correction_impact(store.table("summary", 1), store.table("summary", 2))
