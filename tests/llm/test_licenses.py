@@ -55,6 +55,20 @@ def test_notices_beyond_the_base_phrases(spark):
     assert rows[0]["score"] == 1.0 and 0.8 <= rows[1]["score"] < 1.0 and rows[2]["score"] == 0.0
 
 
+def test_full_notices_with_small_changes_and_scores_up_to_one(spark):
+    notices = [template for template in TEMPLATES if len(template.words) > 12]
+    changed = []
+    for template in notices:
+        own = template.words
+        own[next(i for i in range(len(own)) if i not in template.required)] = "changed"
+        changed.append(" ".join(own).capitalize() + ".")
+    rows = scanned(spark, [template.text for template in TEMPLATES] + changed)
+    whole, rest = rows[: len(TEMPLATES)], rows[len(TEMPLATES) :]
+    assert all(template.label in row["labels"].split(",") for template, row in zip(TEMPLATES, whole, strict=True))
+    assert all(template.label in row["labels"].split(",") for template, row in zip(notices, rest, strict=True))
+    assert {row["score"] for row in whole} == {1.0} and all(0.8 <= row["score"] <= 1 for row in rest)
+
+
 def test_odd_rows_and_none(spark):
     rows = odd_documents()
     found = scan_licenses(documents(spark, rows)).collect()

@@ -73,7 +73,15 @@ def test_reruns_agree_whatever_the_partitioning(spark):
     assert draw(docs) == draw(docs.repartition(7))
 
 
-def test_documents_of_a_source_have_equal_chances(spark):
+def test_longer_documents_have_better_chances(spark):
+    """With 5 and 45 words, chances are as 1 to 3, and both lengths are drawn."""
+    rows = [(i, " ".join(words(i, 45 if i % 5 == 0 else 5)), "a") for i in range(1500)] + [(2000, "word " * 5000, "bb")]
+    result = [r for r in mix(documents(spark, rows), weights=(1, 3)).collect() if r["source"] == "a"]
+    long, short = ([r["copies"] for r in result if r["size"] == size] for size in (45, 5))
+    assert 2 < (sum(long) / len(long)) / (sum(short) / len(short)) < 4
+
+
+def test_documents_of_one_size_have_equal_chances(spark):
     """Over many seeds, each document of a source that is wanted half is taken about half the time."""
     docs = documents(spark, [(i, "five words in each text", "a" if i < 20 else "bb") for i in range(80)]).cache()
     taken = Counter()

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 from odd_rows import with_clashes
 
+from tidewatt.llm import web_archive
 from tidewatt.llm.web_archive import read_records, write_archives
 
 PAGES = [
@@ -78,3 +79,10 @@ def test_archives_are_standard_members_at_their_offsets(spark, scratch):
 
 def test_no_pages(spark, scratch):
     assert read(written(spark, scratch, []), scratch) == []
+
+
+def test_addresses_of_object_stores_and_mounts():
+    names = ["s3a://bucket/a s3a:b", "s3n://bucket/a", "s3://bucket/a", "dbfs:/tmp/a", "dbfs:///tmp/a", "hdfs://host:8020/a", "/tmp/a", "file:///tmp/a"]
+    assert [web_archive.arrow_address(name) for name in names] == [
+        "s3://bucket/a s3a:b", "s3://bucket/a", "s3://bucket/a", "/dbfs/tmp/a", "/dbfs/tmp/a", "hdfs://host:8020/a", "/tmp/a", "file:///tmp/a",
+    ]

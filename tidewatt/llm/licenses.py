@@ -56,6 +56,23 @@ TEMPLATES = (
     Template("mit", "released under the mit license", "mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification", "source and binary forms"),
+    # Whole sentences of full notices, so that a notice is still found when another of its sentences was changed.
+    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+             "public license as published by the free software foundation", "redistribute it and or modify it under the terms"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+             "general public license as published by the free software foundation", "gnu lesser general public license"),
+    Template("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at",
+             "except in compliance with the license"),
+    Template("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial "
+             "portions of the software", "this permission notice shall be included"),
+    Template("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+             "following disclaimer in the documentation and or other materials provided with the distribution",
+             "must reproduce the above copyright notice"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+             "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+             "with or without fee"),
+    Template("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "source code form is subject to"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 
 
@@ -131,7 +148,8 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
         F.array_min(F.col("base")["start"]).cast("long").alias("first_word"),
         F.array_max(F.col("base")["start"]).cast("long").alias("last_word"),
         labels("base").alias("base_labels"), labels("places").alias("labels"),
-        F.coalesce(F.array_max(F.col("places")["share"]), F.lit(0.0)).alias("score"),
+        # The shares of many words may add up to a little more than 1.
+        F.least(F.coalesce(F.array_max(F.col("places")["share"]), F.lit(0.0)), F.lit(1.0)).alias("score"),
     )
 
 

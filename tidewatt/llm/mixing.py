@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source has a target number of words. The ratio of target to size says how often each of its
-documents is wanted: the whole part are certain copies, the fraction is the chance of one more.
-For that one, documents rank by the odds of a random number divided by the odds of their chance
-(Pareto order sampling). In this order each is taken if the room left to the source's target, in
-words, still holds it.
+documents is wanted: the whole part are certain copies, the fraction is the mean chance of one more.
+A document's own chance grows with a power of its size, `LEAN`, so that very short texts don't crowd
+out full ones. For the additional copy, documents rank by the odds of a random number divided by the
+odds of their chance (Pareto order sampling). In this order each is taken if the room left to the
+source's target, in words, still holds it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tidewatt.llm.tables import WORD, corpus_table, saved, uniform
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 SEED = 20_011
+LEAN = 0.5
+MOST_CHANCE = 0.999
 # A source's documents are ranked in groups of about so many, and only one group at a time document by document.
 GROUP_ROWS = 4096
 SALTS = 32
@@ -33,7 +36,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     documents by weight. A target ends at `most` times its source's size; what is above is shared
     again by weight among the others. That is a common level: target = min(weight * level, most * size).
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
+    sources = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("source_rows"),
+        F.sum(F.pow("size", F.lit(1 + LEAN))).alias("leaning"),
+    )
     order = Window.orderBy(F.asc_nulls_last("source"))
     turn = F.array(*map(F.lit, weights))
     everything = Window.partitionBy()
@@ -47,10 +53,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         .withColumn("level", F.col("left") / F.sum("weight").over(onward))
         .withColumn("level", F.max(F.when(F.col("weight") * F.col("level") <= F.col("ceiling"), F.col("level"))).over(everything))
         .withColumn("target", F.least("ceiling", F.col("weight") * F.coalesce("level", F.lit(0.0))))
-        .select("source", "position", "source_size", "source_rows", "target")
+        .select("source", "position", "source_size", "source_rows", "leaning", "target")
     )
 
 
+def _odds(chance: Column) -> Column:
+    return chance / (1 - chance)
+
+
+def pareto_rank(draw: Column, chance: Column, mean_chance: Column) -> Column:
+    """A number from 0 to 1 that orders documents by the odds of `draw` divided by those of `chance`.
+
+    The constant odds of `mean_chance` leave the order as it is; with them the ranks of a source spread
+    evenly over the whole range.
+    """
+    ratio = _odds(draw) / _odds(chance) * _odds(mean_chance)
+    return ratio / (1 + ratio)
+
+
 def _stretches(ranked: DataFrame, rooms: DataFrame) -> DataFrame:
     """Which documents fit if each is taken, in the order of `at`, that the room left still holds.
 
@@ -116,11 +136,14 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     spread = sources.withColumnRenamed("source", "of").withColumn("of_salt", salts)
     salt = F.pmod(F.xxhash64("doc_id", "row"), F.lit(SALTS))
+    # Chances add up to the words wanted: their mean, weighted by size, is the source's chance.
+    leaned = F.col("chance") * F.pow("size", F.lit(LEAN)) * F.col("source_size") / F.col("leaning")
+    own_chance = F.when(F.col("size") > 0, F.least(leaned, F.lit(MOST_CHANCE))).otherwise(F.least("chance", F.lit(MOST_CHANCE)))
     placed = saved(
         sizes.join(spread, F.col("source").eqNullSafe(F.col("of")) & (salt == F.col("of_salt")))
-        # The chance is the same throughout a source, so its odds rank as the draws do.
-        .withColumn("at", F.struct("draw", "doc_id", "row", "nth"))
-        .withColumn("group", F.floor(F.col("draw") * F.col("groups")))
+        .withColumn("rank", F.when(F.col("chance") > 0, pareto_rank(F.col("draw"), own_chance, F.least("chance", F.lit(MOST_CHANCE)))))
+        .withColumn("at", F.struct("rank", "doc_id", "row", "nth"))
+        .withColumn("group", F.floor(F.col("rank") * F.col("groups")))
         .select("doc_id", "row", "source", "size", "source_size", "target", "certain", "chance", "position", "group", "at"),
         "mix-ranked",
     )

@@ -69,11 +69,17 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
+def arrow_address(folder: str) -> str:
+    """A folder's address for Arrow, which knows S3 by one scheme only and mounted file systems by their path."""
+    folder = re.sub(r"^s3[an]:", "s3:", folder)
+    return re.sub(r"^dbfs:/+", "/dbfs/", folder)
+
+
 def writer(folder: str, date: str):
     """(page_id, url, digest, refers_to, payload, size) to INDEX rows of the archive written."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_address(folder))
         name, out, offset = f"{uuid.uuid4().hex}.warc.gz", None, 0
         index = []
         for batch in batches:
@@ -114,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Dat
     records = pages.join(shared.select("digest", "latest"), "digest", "left").withColumn("refers_to", refers_to)
     own = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
     rows = records.select("page_id", "url", "digest", "refers_to", own.alias("payload"), "size")
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = fs.FileSystem.from_uri(arrow_address(folder))
     store.create_dir(root)
     return saved(rows.mapInArrow(writer(folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")), INDEX), "archive-index")
 
@@ -139,7 +145,7 @@ def reader(folder: str):
     """(file, offset, length), sorted, to RECORD rows."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_address(folder))
         name, source = None, None
         for part in ranges(row for batch in batches for row in batch.to_pylist()):
             if part[0]["file"] != name:
