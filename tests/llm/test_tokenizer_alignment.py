@@ -85,6 +85,16 @@ def test_equals_plain_loops(spark, monkeypatch, files, frequent):
     check(spark, list(enumerate(TEXTS + made)), files)
 
 
+def test_parts_encoded_alone_equal_whole_texts(files, monkeypatch):
+    """Also when earlier parts were forgotten in between."""
+    monkeypatch.setattr(alignment, "MOST_PARTS", 3)
+    tool = alignment.Aligner(alignment.byte_vocabulary(files[0]), alignment.piece_vocabulary(files[1]))
+    texts = ["a b  c   d", "Two words. two\n words", "x 1 y", "end ", " A\u00a0 b \u3000 c\x1c d\x85 e", "same same same"] * 2
+    for text in texts:
+        found = tool.align([text])
+        assert [found["n_a"][0], found["n_b"][0]] == [len(own.encode([text])[0]) for own in (tool.a, tool.b)]
+
+
 def test_odd_rows(spark, files):
     check(spark, odd_documents(), files)
 

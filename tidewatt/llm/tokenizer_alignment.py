@@ -15,10 +15,11 @@ at least one in `FREQUENT` links are looked up in a broadcast table, which there
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,12 @@ from tidewatt.llm.tables import corpus_table, saved
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 FREQUENT = 1 << 19
-SLICE_BYTES, SLICE_TEXTS = 1 << 20, 1 << 12
+SLICE_BYTES, SLICE_TEXTS = 1 << 21, 1 << 12
+# Neither tokenizer has a token across a single space before a letter, and both put a space before a text.
+# So the parts between such spaces can be encoded each for itself, and repeated ones only once. A task
+# forgets them when it knows more than `MOST_PARTS`.
+MOST_PARTS = 1 << 18
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=[A-Za-z])")
 ID_BITS = 24  # of a pair's key, for each of its two token ids
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -116,9 +122,29 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray, bounds: np.ndarray) -> n
     return cut
 
 
-def _ids(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, texts), np.int64, len(texts))
-    return np.fromiter(chain.from_iterable(texts), np.int64, counts.sum()), counts
+def _starts(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
+class Encoded:
+    """Token ids of the text parts seen so far, one after the other."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.encode = vocabulary.encode
+        self.ids, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, parts: list[str]) -> None:
+        found = self.encode(parts) if parts else []
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64, counts.sum()))
+        self.counts = np.append(self.counts, counts)
+
+    def joined(self, part_of: np.ndarray, parts_in: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts in a row, and each text's number of them; `part_of` are their parts, `parts_in` of them in each."""
+        sizes = self.counts[part_of]
+        ends = _starts(sizes)
+        within = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        return self.ids[np.repeat(_starts(self.counts)[part_of], sizes) + within], np.diff(ends[_starts(parts_in)])
 
 
 def _same_bytes(vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -129,10 +155,6 @@ def _same_bytes(vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray, tex
     return np.array([data[i:j] == text for i, j, text in zip(ends[:-1], ends[1:], texts, strict=True)], dtype=bool)
 
 
-def _starts(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(counts)])
-
-
 class Aligner:
     """Aligns slices of texts; `numbers` holds each id's digits with each mark that may follow it."""
 
@@ -142,10 +164,23 @@ class Aligner:
         self.a, self.b = a, b
         self.ids = max(len(a.tokens), len(b.tokens))
         self.numbers = pa.array([f"{i}{mark}" for mark in self.MARKS for i in range(self.ids)], pa.large_string())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.encoded = Encoded(self.a), Encoded(self.b)
 
     def align(self, texts: list[str]) -> dict[str, list | np.ndarray | pa.Array]:
         """Columns of ALIGNED but for doc_id, a row for each text."""
-        (a, n_a), (b, n_b) = _ids(self.a.encode(texts)), _ids(self.b.encode(texts))
+        if len(self.places) > MOST_PARTS:
+            self._forget()
+        places, known = self.places, len(self.places)
+        split = [SINGLE_SPACE.split(text) for text in texts]
+        part_of = np.array([places.setdefault(part, len(places)) for parts in split for part in parts], dtype=np.int64)
+        parts_in, new = np.fromiter(map(len, split), np.int64, len(split)), list(islice(places, known, None))
+        for own in self.encoded:
+            own.add(new)
+        (a, n_a), (b, n_b) = (own.joined(part_of, parts_in) for own in self.encoded)
         whole = [b" " + text.encode() if text else b"" for text in texts]
         good = np.array([bool(text) for text in texts], dtype=bool)
         good &= _same_bytes(self.a, a, n_a, whole) & _same_bytes(self.b, b, n_b, whole)
