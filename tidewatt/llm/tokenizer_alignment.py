@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain, islice
 
@@ -242,11 +243,17 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
         first = last
 
 
+@lru_cache(maxsize=1)
+def _worker_tool(a_file: bytes, b_file: bytes) -> Aligner:
+    """One for all tasks of a Python worker: reading the vocabularies takes as long as aligning a megabyte or more."""
+    return Aligner(byte_vocabulary(a_file), piece_vocabulary(b_file))
+
+
 def aligner(a_file: bytes, b_file: bytes):
     """Arrow batches of (doc_id, text) to rows of ALIGNED."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = Aligner(byte_vocabulary(a_file), piece_vocabulary(b_file))
+        tool = _worker_tool(a_file, b_file)
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(first, len(texts)).cast(pa.int64())
