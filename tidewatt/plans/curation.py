@@ -75,20 +75,27 @@ def kept_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reject_kind").isNull()).select(*TELEMETRY_COLUMNS, "value_kwh")
 
 
-def enriched_telemetry(kept: DataFrame, devices: DataFrame, households: DataFrame) -> DataFrame:
+def enriched_telemetry(
+    kept: DataFrame, devices: DataFrame, households: DataFrame, frequent: list[str | None] | None = None
+) -> DataFrame:
     """Kept lines, zero-filled, with device and household attributes attached."""
-    return enrich_households(enrich_devices(V.fill_missing_values(kept), devices), households)
+    return enrich_households(enrich_devices(V.fill_missing_values(kept), devices), households, frequent)
 
 
-def _intervals(kept: DataFrame, devices: DataFrame, households: DataFrame, zone: str, *more: str) -> DataFrame:
-    return add_report_date(enriched_telemetry(kept, devices, households), zone).select(*INTERVAL_COLUMNS, *more)
+def _intervals(
+    kept: DataFrame, devices: DataFrame, households: DataFrame, zone: str, *more: str, frequent: list[str | None] | None = None
+) -> DataFrame:
+    enriched = enriched_telemetry(kept, devices, households, frequent)
+    return add_report_date(enriched, zone).select(*INTERVAL_COLUMNS, *more)
 
 
 def interval_dataset_from_classified(
-    classified: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE, *more: str
+    classified: DataFrame, devices: DataFrame, households: DataFrame, zone: str = DEFAULT_ZONE, *more: str,
+    frequent: list[str | None] | None = None,
 ) -> DataFrame:
-    """Curated rows of the kept lines; ``more`` names telemetry columns to carry along."""
-    return _intervals(kept_lines(classified), devices, households, zone, *more)
+    """Curated rows of the kept lines; ``more`` names telemetry columns to carry along, ``frequent`` households whose
+    readings are spread over many tasks."""
+    return _intervals(kept_lines(classified), devices, households, zone, *more, frequent=frequent)
 
 
 def latest_kept_lines(telemetry: DataFrame, devices: DataFrame) -> DataFrame:

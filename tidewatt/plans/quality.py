@@ -241,6 +241,43 @@ def missing_intervals(intervals: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_readings(readings: DataFrame) -> DataFrame:
+    """Pairs of readings of one device and metric whose intervals overlap, each pair once.
+
+    An interval lies in one or two cells of a time grid whose cells are at least as long as itself: an hour, or 16,
+    256 and so on. It is looked for there by all intervals that are no longer than such a cell, so neither long
+    intervals nor devices with many readings are compared row by row. Pairs count in the cell where their overlap begins.
+    """
+    start, end = F.unix_micros("interval_start_utc"), F.unix_micros("interval_end_utc")
+    rows = readings.select("ingest_seq", "device_id", "metric", start.alias("start"), end.alias("end")).filter("start < end")
+    grids = range(8)  # the longest cells hold any two timestamps
+    longer = [F.when(F.col("end") - F.col("start") > HOUR << 4 * grid, 1).otherwise(0) for grid in grids]
+    rows = rows.withColumn("grid", sum(longer, F.lit(0)))
+
+    def in_cells(rows: DataFrame, on: Column) -> DataFrame:
+        """Each row once for every cell it touches on the grids ``on``."""
+        placed = rows.withColumn("on", F.explode(on))
+        cell = F.element_at(F.array(*[F.lit(HOUR << 4 * grid) for grid in grids]), F.col("on") + 1)
+        first, last = (F.floor(at / cell) for at in (F.col("start"), F.col("end") - 1))
+        return placed.withColumn("cell", F.explode(F.sequence(first, last)))
+
+    def meetings(held: DataFrame, sought: DataFrame) -> DataFrame:
+        held = in_cells(held, F.array("grid")).alias("a")
+        pairs = held.join(sought.alias("b"), ["device_id", "metric", "on", "cell"])
+        cell = F.element_at(F.array(*[F.lit(HOUR << 4 * grid) for grid in grids]), F.col("on") + 1)
+        begins, ends = F.greatest("a.start", "b.start"), F.least("a.end", "b.end")
+        once = (F.col("b.grid") < F.col("a.grid")) | (F.col("b.ingest_seq") < F.col("a.ingest_seq"))
+        return pairs.filter((begins < ends) & (F.floor(begins / cell) == F.col("cell")) & once).select(
+            F.least("a.ingest_seq", "b.ingest_seq").alias("first_ingest_seq"),
+            F.greatest("a.ingest_seq", "b.ingest_seq").alias("second_ingest_seq"),
+            "device_id", "metric", F.timestamp_micros(begins).alias("overlap_start"), F.timestamp_micros(ends).alias("overlap_end"),
+        )
+
+    short, long = rows.filter("grid = 0"), rows.filter("grid > 0")
+    wider = F.sequence(F.greatest("grid", F.lit(1)), F.lit(grids[-1]))
+    return meetings(short, in_cells(short, F.array("grid"))).unionByName(meetings(long, in_cells(rows, wider)))
+
+
 def device_day_completeness(intervals: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Intervals reported per device and local day against the half-hours that day has."""
     dated = intervals.filter(F.col("device_id").isNotNull() & F.col("report_date").isNotNull())

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tidewatt import DEFAULT_ZONE
 from tidewatt.functions.instants import local_date
 from tidewatt.operators import versions
+from tidewatt.operators.enrich import frequent_households
 from tidewatt.plans import curation, summaries
 from tidewatt.sources import sinks
 from tidewatt.sources.schemas import DAILY_SUMMARY, INTERVAL, REJECTS, TELEMETRY_COLUMNS
@@ -94,11 +95,11 @@ class StoredCuration:
 
     # -- manifests --------------------------------------------------------------------------
 
-    def _manifests(self) -> dict[int, str]:
-        """The finished manifest of each published update; the newest, where it was compacted."""
+    def _manifests(self, newest: bool = True) -> dict[int, str]:
+        """The finished manifest of each published update; where it was compacted, the newest or the first."""
         root = f"{self.output}/manifests"
         names = [n for n in sinks.list_names(self.spark, root) if sinks.path_exists(self.spark, f"{root}/{n}/_SUCCESS")]
-        by_age = sorted(names, key=lambda name: int(name.rsplit("-", 2)[1]))
+        by_age = sorted(names, key=lambda name: int(name.rsplit("-", 2)[1]), reverse=not newest)
         return {int(name.rsplit("-", 2)[0]): f"{root}/{name}" for name in by_age}
 
     def updates(self) -> list[int]:
@@ -111,7 +112,10 @@ class StoredCuration:
         published = [u for u in manifests if update is None or u <= update]
         if not published:
             return []
-        path = manifests[max(published)]
+        return self._pieces_at(manifests[max(published)])
+
+    def _pieces_at(self, path: str) -> list[tuple[str, str]]:
+        """The pieces that a manifest names."""
         if path not in self._known:
             rows = self.spark.read.schema("name string, folder string").json(path).collect()  # a few rows an update
             self._known[path] = [tuple(row) for row in rows]
@@ -155,6 +159,25 @@ class StoredCuration:
         rows = self._read(self._pieces(), "summary").withColumn("to_run", F.lead("previous").over(following))
         return rows.filter("not ended").select(*HOUSEHOLD_DAY, F.col("since").alias("from_run"), "to_run", *MEASURES)
 
+    def interval_changes(self, update: int) -> DataFrame:
+        """What an update changed in the curated rows: ``change`` ('added' or 'removed'), ``copies`` and the row.
+
+        It reads the rows that the update wrote and replaced, not the two states. Rows written anew without a
+        difference are left out. The first update adds everything.
+        """
+        earlier = [u for u in self.updates() if u < update]
+        before = self._pieces(earlier[-1]) if earlier else []
+        own = [piece for piece in self._pieces_at(self._manifests(newest=False)[update]) if piece not in before]
+        replaced = self._read(own, "replaced").select("ingest_seq")
+        gone = self._live(before, "intervals").join(replaced, "ingest_seq", "left_semi")
+        columns = self.public["intervals"].fieldNames()
+        rows = self._read(own, "intervals").select(*columns, F.lit(1).alias("_more")).unionByName(
+            gone.select(*columns, F.lit(-1).alias("_more"))
+        )
+        more = F.col("_more")
+        changed = rows.groupBy(*columns).agg(F.sum("_more").alias("_more")).filter(more != 0)
+        return changed.select(F.when(more > 0, "added").otherwise("removed").alias("change"), F.abs(more).alias("copies"), *columns)
+
     def registry(self, update: int | None = None) -> DataFrame:
         """The device registry that the tables follow."""
         pieces = self._pieces(update)
@@ -276,7 +299,10 @@ class _Update:
         if "intervals" in store.tables:
             own = any(name == "devices" for name, _ in self.pieces)
             devices = store._read(self.pieces, "devices") if own else store.registry(self.update)
-            new = curation.interval_dataset_from_classified(latest, devices, store.households, store.zone, "ingest_seq")
+            frequent = frequent_households(curation.kept_lines(latest))
+            new = curation.interval_dataset_from_classified(
+                latest, devices, store.households, store.zone, "ingest_seq", frequent=frequent
+            )
             # Files hold few days each, so that a day's rows are found by the files' own statistics.
             self.write("intervals", new.hint("rebalance", F.col("report_date")).sortWithinPartitions("report_date"))
         if "summary" in store.tables:

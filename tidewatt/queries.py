@@ -9,6 +9,7 @@ Nothing is collected: the caller decides whether to write, count or show.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tidewatt.functions.instants import local_date, minutes_between
 from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
-from tidewatt.plans import batch, curation, monitoring, quality, summaries, summary_changes
+from tidewatt.plans import batch, curation, estimates, monitoring, quality, summaries, summary_changes
 from tidewatt.plans.stored_curation import StoredCuration
 from tidewatt.sources import files, sinks
 from tidewatt.sources.schemas import INTERVAL
@@ -289,6 +290,20 @@ def missing_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_intervals(interval_dataset(spark, folder))
 
 
+def overlapping_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy counted twice over all deliveries: accepted readings of one device and metric whose intervals overlap."""
+    lines = reduce(DataFrame.unionByName, [read_telemetry(spark, folder, name) for name in DELIVERIES])
+    return quality.overlapping_readings(V.active_device_readings(_known_unit_latest(lines), read_table(spark, folder, "devices")))
+
+
+def estimate_missing_energy(spark: SparkSession, folder: str, max_kwh: float = 50.0) -> DataFrame:
+    return estimates.missing_energy(active_device_readings(spark, folder), max_kwh)
+
+
+def home_battery_savings(spark: SparkSession, folder: str, capacity_kwh: float = 10.0) -> DataFrame:
+    return estimates.battery_savings(active_device_readings(spark, folder), capacity_kwh)
+
+
 def device_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.device_day_completeness(interval_dataset(spark, folder))
 
@@ -428,6 +443,13 @@ def published_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     return _deliveries_applied(spark, folder, DELIVERIES, SUMMARY).summary_history()
 
 
+def curated_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows that each of two later deliveries added or removed, for copies that follow without reloading."""
+    store = _deliveries_applied(spark, folder, DELIVERIES, ("intervals",))
+    runs = [store.interval_changes(run).select(F.lit(run).cast("long").alias("run"), "*") for run in (2, 3)]
+    return runs[0].unionByName(runs[1])
+
+
 def changed_household_days(spark: SparkSession, folder: str) -> DataFrame:
     """Household-days that a later delivery added, removed or changed."""
     store = _deliveries_applied(spark, folder, TWO_DELIVERIES, SUMMARY)

@@ -62,6 +62,12 @@ TELEMETRY_COLUMNS = [
 
 INSTANT_COLUMNS = ["interval_start_utc", "interval_end_utc", "ingested_at"]
 
+_TYPES = {"ingest_seq": T.LongType(), "value": T.DoubleType(), "is_correction": T.BooleanType()}
+TYPED_LINES = T.StructType([
+    T.StructField(name, T.TimestampType() if name in INSTANT_COLUMNS else _TYPES.get(name, T.StringType()))
+    for name in TELEMETRY_COLUMNS
+])
+
 # The curated interval dataset, in output order.
 INTERVAL_COLUMNS = [
     "reading_id",
