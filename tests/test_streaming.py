@@ -10,6 +10,7 @@ import os
 
 from conftest import rows_of
 from test_rules import TELEMETRY_DDL, line
+from tidewatt.functions.energy import ALL_ENERGY_UNITS
 from tidewatt.operators import versions
 from tidewatt.plans import curation, summaries, summary_changes
 from tidewatt.plans.stored_curation import StoredCuration
@@ -155,6 +156,40 @@ def test_a_later_registry_rewrites_readings_of_changed_devices(spark, scratch):
     assert {r.reading_id: r.reject_kind for r in store.table("rejects").filter("ingest_seq > 29").collect()} == {"I": "unknown_devices"}
 
 
+def test_more_accepted_units_bring_rejected_readings_back(spark, scratch):
+    devices, households = _dims(spark)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households)
+    first, second = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2)
+    lines = _lines(spark, [
+        line(1, "A", 2.0), line(2, "B", 7.2, unit="MJ"), line(3, "C", 0.5, unit="mwh"), line(4, "D", 250.0, unit=" Wh "),
+        line(5, "E", 3.0, unit="MJ", device="DEV9"), line(6, "F", unit=None), line(7, "G", unit="kWh\t"),
+        line(8, "H", None, unit="MJ"), line(9, "I", 9.0, unit="MJ"), line(10, "I", 1.0, ingested=None, unit="litres"),
+    ])
+    store.apply(lines, 1, first)
+    store.apply_units(ALL_ENERGY_UNITS, 2, second)
+    gained = {(r.reading_id, r.value, r.unit, r.value_kwh) for r in store.interval_changes(2).collect()}
+    assert gained == {("B", 7.2, "MJ", 2.0), ("C", 0.5, "mwh", 500.0), ("D", 250.0, " Wh ", 0.25), ("H", 0.0, "MJ", 0.0)}
+    found = {r.ingest_seq: (r.reject_kind, r.rejected_at) for r in store.table("rejects").collect()}
+    assert found == {
+        5: ("unknown_devices", second), 6: ("unknown_unit", first), 7: ("unknown_unit", first), 8: ("missing_values", second),
+        9: ("duplicates", first), 10: ("unknown_unit", first),
+    }
+    assert [r.total_consumption_kwh for r in store.table("summary").collect()] == [504.25]
+    assert _written(spark, store, 2, "latest") == 5
+    store.apply_units(ALL_ENERGY_UNITS, 3, second)
+    assert store.updates() == [1, 2]
+    # Later deliveries and compacted tables keep the units; all tables equal a build that always accepted them.
+    store.compact()
+    more = _lines(spark, [line(20, "J", 36.0, unit="MJ")])
+    store.apply(more, 4, second)
+    classified = curation.classify(lines.unionByName(more), devices, ALL_ENERGY_UNITS)
+    intervals = curation.interval_dataset_from_classified(classified, devices, households)
+    assert rows_of(store.table("intervals")) == rows_of(intervals)
+    assert rows_of(store.table("summary")) == rows_of(summaries.daily_summary(intervals))
+    rejects = curation.rejected_records_from_classified(classified, second).drop("rejected_at")
+    assert rows_of(store.table("rejects").drop("rejected_at")) == rows_of(rejects)
+
+
 def test_rejects_keep_the_instant_of_their_kind(spark, scratch):
     devices, households = _dims(spark)
     store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households)

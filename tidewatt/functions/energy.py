@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Units accepted by curation, compared after lower-casing and without trimming.
-ACCEPTED_UNITS = ("wh", "kwh")
+
+@dataclass(frozen=True)
+class Units:
+    """Accepted units in lower case, each with the factor and the divisor that turn a value into kWh.
+
+    ``padded`` says whether spaces around a unit are ignored.
+    """
+
+    to_kwh: tuple[tuple[str, float, float], ...]
+    padded: bool = False
+
+    def name(self, unit: Column | str) -> Column:
+        unit = F.lower(_col(unit))
+        return F.trim(unit) if self.padded else unit
+
+
+METER_UNITS = Units((("wh", 1.0, 1000.0), ("kwh", 1.0, 1.0)))
+ALL_ENERGY_UNITS = Units((*METER_UNITS.to_kwh, ("mj", 1.0, 3.6), ("mwh", 1000.0, 1.0)), padded=True)
 
 # Doubles have at most 17 digits. Below SMALL they are exact to 18 decimals, from there to LARGE
 # to 7, and either kind can be added ten billion times before its decimal sum overflows.
@@ -17,15 +35,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def unit_is_known(unit: Column | str = "unit") -> Column:
-    """True when the unit is Wh or kWh in any case; false for null and padded text."""
-    return F.coalesce(F.lower(_col(unit)).isin(*ACCEPTED_UNITS), F.lit(False))
+def unit_is_known(unit: Column | str = "unit", units: Units = METER_UNITS) -> Column:
+    """True when the unit is accepted, by default Wh or kWh in any case; false for null."""
+    return F.coalesce(units.name(unit).isin(*[name for name, _, _ in units.to_kwh]), F.lit(False))
 
 
-def to_kwh(value: Column | str = "value", unit: Column | str = "unit") -> Column:
-    """Value in kWh: Wh is divided by 1000, anything else passes unchanged."""
+def to_kwh(value: Column | str = "value", unit: Column | str = "unit", units: Units = METER_UNITS) -> Column:
+    """Value in kWh; that of a unit not accepted passes unchanged."""
     value = _col(value)
-    return F.when(F.lower(_col(unit)) == F.lit("wh"), value / F.lit(1000.0)).otherwise(value)
+    result = value
+    for name, factor, divisor in units.to_kwh:
+        if factor != divisor:
+            result = F.when(units.name(unit) == name, value * F.lit(factor) / F.lit(divisor)).otherwise(result)
+    return result
 
 
 def is_missing(value: Column | str = "value") -> Column:

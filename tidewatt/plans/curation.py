@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
-from tidewatt.functions.energy import is_missing, to_kwh, unit_is_known
+from tidewatt.functions.energy import METER_UNITS, Units, is_missing, to_kwh, unit_is_known
 from tidewatt.functions.instants import local_date
 from tidewatt.operators import validation as V
 from tidewatt.operators.enrich import add_report_date, enrich_devices, enrich_households
@@ -41,16 +41,16 @@ REJECT_REASONS = {
 }
 
 
-def classify(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
+def classify(telemetry: DataFrame, devices: DataFrame, units: Units = METER_UNITS) -> DataFrame:
     """Every telemetry line with ``is_latest``, ``value_kwh``, ``reject_kind`` and ``was_missing``.
 
     ``reject_kind`` is null for kept lines. ``value_kwh`` is the converted
     value (the raw value for an unknown unit) and null for superseded lines.
     """
-    return judge(flag_latest(telemetry), devices)
+    return judge(flag_latest(telemetry), devices, units)
 
 
-def judge(flagged: DataFrame, devices: DataFrame) -> DataFrame:
+def judge(flagged: DataFrame, devices: DataFrame, units: Units = METER_UNITS) -> DataFrame:
     """Lines already flagged with ``is_latest``, classified as by ``classify``."""
     lookup = V.device_activity(devices).select(
         F.col("device_id").alias("_dev_id"), F.col("active").alias("_dev_active")
@@ -58,14 +58,14 @@ def judge(flagged: DataFrame, devices: DataFrame) -> DataFrame:
     joined = flagged.join(lookup, flagged["device_id"] == lookup["_dev_id"], "left")
     kind = (
         F.when(~F.col("is_latest"), F.lit("duplicates"))
-        .when(~unit_is_known("unit"), F.lit("unknown_unit"))
+        .when(~unit_is_known("unit", units), F.lit("unknown_unit"))
         .when(F.col("_dev_id").isNull(), F.lit("unknown_devices"))
         .when(~F.col("_dev_active"), F.lit("inactive_devices"))
     )
     return joined.select(
         *TELEMETRY_COLUMNS,
         "is_latest",
-        F.when(F.col("is_latest"), to_kwh("value", "unit")).alias("value_kwh"),
+        F.when(F.col("is_latest"), to_kwh("value", "unit", units)).alias("value_kwh"),
         kind.alias("reject_kind"),
     ).withColumn("was_missing", F.col("reject_kind").isNull() & is_missing("value"))
 

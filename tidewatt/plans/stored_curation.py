@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatt import DEFAULT_ZONE
+from tidewatt.functions.energy import METER_UNITS, Units, to_kwh, unit_is_known
 from tidewatt.functions.instants import local_date
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import frequent_households
@@ -89,6 +90,7 @@ class StoredCuration:
             "rejects": _with(REJECTS, "since long"),
             "summary": _with(DAILY_SUMMARY, "ended boolean, previous long, since long"),
             "devices": devices.schema,
+            "units": T.StructType.fromDDL("unit string, factor double, divisor double, padded boolean"),
         }
         self.public = {"latest": lines, "intervals": INTERVAL, "rejects": REJECTS, "summary": DAILY_SUMMARY}
         self._known: dict[str, list[tuple[str, str]]] = {}
@@ -184,6 +186,14 @@ class StoredCuration:
         stored = [piece for piece in pieces if piece[0] == "devices"]
         return self._read(stored[-1:], "devices") if stored else self.devices
 
+    def units(self, update: int | None = None) -> Units:
+        """The units that the tables accept."""
+        stored = [piece for piece in self._pieces(update) if piece[0] == "units"]
+        if not stored:
+            return METER_UNITS
+        rows = self._read(stored[-1:], "units").orderBy("unit").collect()  # a handful of units
+        return Units(tuple((r["unit"], r["factor"], r["divisor"]) for r in rows), any(r["padded"] for r in rows))
+
     # -- updating ---------------------------------------------------------------------------
 
     def apply(self, delivery: DataFrame, update: int, run_at: dt.datetime | Column | None = None) -> None:
@@ -209,7 +219,7 @@ class StoredCuration:
             changed = versions.latest_readings(contenders, "known").filter("not known").drop("known")
         else:
             changed = versions.latest_readings(delivery)
-        latest = writer.write_latest(changed, self.registry(update))
+        latest = writer.write_latest(changed, self.registry(update), self.units(update))
         losers = delivery
         if old is not None:
             ids = latest.select(F.col("reading_id").alias("_id"))
@@ -244,7 +254,27 @@ class StoredCuration:
             return
         devices = writer.write("devices", devices)
         old = writer.write("earlier", self._live(pieces, "latest").join(changed, "device_id", "left_semi").drop("since"))
-        latest = writer.write_latest(old.select(*TELEMETRY_COLUMNS), devices)
+        latest = writer.write_latest(old.select(*TELEMETRY_COLUMNS), devices, self.units(update))
+        writer.finish(pieces, latest, old, None, self.run_at if run_at is None else run_at)
+
+    def apply_units(self, units: Units, update: int, run_at: dt.datetime | Column | None = None) -> None:
+        """Publish the tables after a change of the accepted units; it applies to all readings, earlier ones too.
+
+        Only readings that the change accepts, rejects or converts otherwise are judged and written anew: those
+        once rejected for their unit come back, or fall to a later check. Superseded versions stay superseded.
+        Nothing happens if the units are accepted already, or if ``update`` is published already.
+        """
+        before = self.units(update)
+        units = Units(tuple(sorted(units.to_kwh)), units.padded)
+        if update in self._manifests() or units == Units(tuple(sorted(before.to_kwh)), before.padded):
+            return
+        pieces, writer = self._pieces(update), _Update(self, update)
+        rows = [(*unit, units.padded) for unit in units.to_kwh]
+        writer.write("units", self.spark.createDataFrame(rows, self.schemas["units"]).coalesce(1))
+        same = unit_is_known("unit", before) == unit_is_known("unit", units)
+        same = same & to_kwh(F.lit(1.0), "unit", before).eqNullSafe(to_kwh(F.lit(1.0), "unit", units))
+        old = writer.write("earlier", self._live(pieces, "latest").filter(~same).drop("since"))
+        latest = writer.write_latest(old.select(*TELEMETRY_COLUMNS), self.registry(update), units)
         writer.finish(pieces, latest, old, None, self.run_at if run_at is None else run_at)
 
     def compact(self) -> None:
@@ -253,7 +283,7 @@ class StoredCuration:
         writer = _Update(self, update)
         for name in ("latest", *(t for t in self.tables if t != "summary")):
             writer.write(name, self._live(pieces, name).withColumn("since", F.lit(update).cast("long")))
-        self._publish(update, [p for p in pieces if p[0] in ("summary", "devices")] + writer.pieces)
+        self._publish(update, [p for p in pieces if p[0] in ("summary", "devices", "units")] + writer.pieces)
 
 
 class _Update:
@@ -275,10 +305,10 @@ class _Update:
         df.write.parquet(f"{self.store.output}/{folder}")
         return self.store.spark.read.schema(df.schema).parquet(f"{self.store.output}/{folder}")
 
-    def write_latest(self, latest: DataFrame, devices: DataFrame) -> DataFrame:
+    def write_latest(self, latest: DataFrame, devices: DataFrame, units: Units) -> DataFrame:
         """The readings' latest versions with how they are judged, in order of device within each file."""
         if self.store.tables:
-            judged = curation.judge(latest.withColumn("is_latest", F.lit(True)), devices)
+            judged = curation.judge(latest.withColumn("is_latest", F.lit(True)), devices, units)
         else:
             nothing = F.lit(None)
             judged = latest.withColumns(
@@ -307,7 +337,8 @@ class _Update:
             self.write("intervals", new.hint("rebalance", F.col("report_date")).sortWithinPartitions("report_date"))
         if "summary" in store.tables:
             self.write("summary", self._summary(pieces, latest, old))
-        kept = [piece for piece in pieces if piece[0] != "devices" or not any(name == "devices" for name, _ in self.pieces)]
+        renewed = {name for name, _ in self.pieces} & {"devices", "units"}
+        kept = [piece for piece in pieces if piece[0] not in renewed]
         store._publish(self.update, kept + self.pieces)
 
     def _rejects(

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt import DEFAULT_ZONE
+from tidewatt.functions.energy import ALL_ENERGY_UNITS
 from tidewatt.functions.instants import local_date, minutes_between
 from tidewatt.operators import validation as V
 from tidewatt.operators import versions
 from tidewatt.operators.enrich import enrich_devices, enrich_households
 from tidewatt.plans import batch, curation, estimates, monitoring, quality, summaries, summary_changes
-from tidewatt.plans.stored_curation import StoredCuration
+from tidewatt.plans.stored_curation import TABLES, StoredCuration
 from tidewatt.sources import files, sinks
 from tidewatt.sources.schemas import INTERVAL
 from tidewatt.sources.tables import read_table, read_telemetry
@@ -450,6 +451,18 @@ def curated_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return runs[0].unionByName(runs[1])
 
 
+def replay_rejected_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows gained when the stored tables come to accept MJ, MWh and padded units.
+
+    Readings once rejected for their unit are judged again, and curated rows, rejects and summary follow.
+    """
+    store = _deliveries_applied(spark, folder, ("telemetry",), TABLES)
+    store.apply_units(ALL_ENERGY_UNITS, 2, as_of_instant(read_telemetry(spark, folder)))
+    gained = store.interval_changes(2).filter("change = 'added'")
+    repeated = gained.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*INTERVAL.fieldNames())
+
+
 def changed_household_days(spark: SparkSession, folder: str) -> DataFrame:
     """Household-days that a later delivery added, removed or changed."""
     store = _deliveries_applied(spark, folder, TWO_DELIVERIES, SUMMARY)
