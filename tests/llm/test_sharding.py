@@ -21,14 +21,18 @@ def test_best_fit_equals_a_search_of_all_shards():
         rooms += [100] * (shard == len(rooms))
         rooms[shard] = room - size
         chosen.append(shard)
-    assert best_fit_decreasing(sizes, 100) == chosen
+    runs = best_fit_decreasing(sorted(Counter(size for size, _ in sizes).items(), reverse=True), 100)
+    assert [shard for _, shard, items in runs for _ in range(items)] == chosen
 
 
 def test_pack_uses_no_more_than_the_given_shards():
-    assert pack({}, 4) == {}
-    assert pack({7: 0}, 4) == {7: 0}
-    placed = pack({i: 10 for i in range(16)}, 4)
-    assert sorted(Counter(placed.values()).values()) == [4, 4, 4, 4]
+    assert pack({}, 4) == []
+    assert pack({7: 1}, 4) == [(7, 0, 1)]
+    assert pack({10: 16}, 4) == [(10, shard, 4) for shard in range(4)]
+    load = Counter()
+    for size, shard, items in pack({size: 1 + size % 7 for size in range(1, 3000)}, 16):
+        load[shard] += size * items
+    assert len(load) == 16 and max(load.values()) < 1.002 * min(load.values())
 
 
 def assigned(spark, rows: list[tuple], shards: int = 4) -> list:

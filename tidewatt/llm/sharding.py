@@ -2,14 +2,15 @@
 
 Documents with equal texts form a group that stays together. Groups enter shards in order of size,
 each into the shard with the least room that still holds it; the smallest capacity at which all
-groups fit makes the shards nearly equal in bytes. Only large groups are packed one by one. There
-are at most `LARGE_PER_SHARD` of them a shard, since together they can't exceed all bytes. Smaller
-groups are first bundled by a hash of their text, so the packing's input is bounded at any scale.
+groups fit makes the shards nearly equal in bytes. Groups of equal size are placed together, as a run,
+so the packing works on distinct sizes: a corpus of any length has few of them, at most the square
+root of twice its bytes. Spark then numbers the groups of each size and deals them to the runs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from tidewatt.llm.tables import corpus_table, saved
 
 SHARDS = 16
-LARGE_PER_SHARD = 512
-BUNDLES_PER_SHARD = 256
-PIECES = 256
-SLOT_ROWS = 5000
+FREQUENT = 4096
+PARTS = 256
+STRETCH_ROWS = 5000
+BROADCAST_RUNS = 1_000_000
 
 
 class RoomTree:
@@ -59,32 +60,55 @@ class RoomTree:
         return found
 
 
-def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int) -> list[int]:
-    """The shard of each (size, item) pair, given by decreasing size; opens shards as needed."""
-    tree, shards, opened = RoomTree(), [], 0
-    for size, _ in sizes:
-        room, shard = tree.take_tightest(size) or (capacity, opened)
-        opened += shard == opened
-        shards.append(shard)
-        tree.add(room - size, shard)
-    return shards
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """Runs of equal items as (size, shard, items), from (size, items) pairs by decreasing size.
 
-
-def pack(items: dict[int, int], shards: int) -> dict[int, int]:
-    """Item to shard at the smallest capacity, to a thousandth, that needs no more than `shards`."""
-    sizes = sorted(((size, item) for item, size in items.items()), reverse=True)
+    Each item goes to the shard with the least room that holds it, or opens a new one. The shard that takes
+    an item is then the tightest for the next one of that size too, so it takes as many as it has room for.
+    """
+    tree, placed, opened = RoomTree(), [], 0
+    for size, left in sizes:
+        while left:
+            room, shard = tree.take_tightest(size) or (capacity, opened)
+            opened += shard == opened
+            taken = min(left, room // size)
+            placed.append((size, shard, taken))
+            tree.add(room - taken * size, shard)
+            left -= taken
+    return placed
+
+
+def pack(counts: dict[int, int], shards: int) -> list[tuple[int, int, int]]:
+    """Runs of the items in `counts` (size to items) at the smallest capacity that needs no more than `shards`.
+
+    The capacity is found to within a thousandth of what one shard may lack in the end.
+    """
+    sizes = sorted(counts.items(), reverse=True)
     if not sizes:
-        return {}
-    low = max(sizes[0][0], -(-sum(items.values()) // shards))
+        return []
+    low = max(sizes[0][0], -(-sum(size * items for size, items in sizes) // shards))
     high, best = 2 * low, best_fit_decreasing(sizes, 2 * low)
-    while high - low > low // 2000:
+    while high - low > low // (1000 * shards):
         middle = (low + high) // 2
         tried = best_fit_decreasing(sizes, middle)
-        if max(tried) < shards:
+        if max(shard for _, shard, _ in tried) < shards:
             high, best = middle, tried
         else:
             low = middle + 1
-    return {item: shard for (_, item), shard in zip(sizes, best, strict=True)}
+    return best
+
+
+def numbered(rows: DataFrame, count: int, key: str, name: str, *order: str) -> DataFrame:
+    """Rows numbered from 0 within each `key`, in stretches, so that no task numbers all rows of a key."""
+    stretches = F.lit(max(1, count // STRETCH_ROWS))
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64(*order, F.lit(1)), stretches))
+    earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key, "stretch").count().select(
+        key, "stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")
+    )
+    within = F.row_number().over(Window.partitionBy(key, "stretch").orderBy(*order)) - 1
+    rows = rows.withColumn("within", within).join(offsets, [key, "stretch"])
+    return rows.withColumn(name, F.col("offset") + F.col("within")).drop("stretch", "offset", "within")
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -105,49 +129,36 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         "shard-sizes",
     )
     count, total = rows.agg(F.count("*"), F.sum("size")).first()
-    share = max(1, (total or 0) // shards)
-    bundles = shards * BUNDLES_PER_SHARD
-    groups = saved(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "shard-groups")
-    is_large = F.col("bytes") > share // LARGE_PER_SHARD
-    piece = F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))
-    spark = rows.sparkSession
-
-    # Bounded by the shards: LARGE_PER_SHARD groups, one of them with PIECES pieces, and the bundles.
-    large = {r["group"]: r["bytes"] for r in groups.filter(is_large).collect()}
-    split = {group for group, size in large.items() if size > share}
-    numbers, items = {}, {}
-    for group in sorted(large):
-        numbers[group] = bundles + len(items)
-        items[numbers[group]] = large[group]
-        if group in split:
-            items |= {numbers[group] + i: 0 for i in range(PIECES)}
-    numbered = spark.createDataFrame(
-        [(group, number, group in split) for group, number in numbers.items()], "group long, number long, split boolean"
-    )
-    rows = (
-        rows.join(F.broadcast(numbered), "group", "left")
-        .withColumn("number", F.coalesce(F.col("number") + F.when(F.col("split"), piece).otherwise(0), F.pmod("group", F.lit(bundles))))
-        .drop("split")
-    )
-    loads = groups.filter(~is_large).groupBy(F.pmod("group", F.lit(bundles)).alias("number")).agg(F.sum("bytes"))
-    items |= dict(map(tuple, loads.collect()))
-    if split:
-        pieces = rows.filter(F.col("group").isin(list(split))).groupBy("number").agg(F.sum("size"))
-        items |= {numbers[group]: 0 for group in split} | dict(map(tuple, pieces.collect()))
-    placed = spark.createDataFrame(list(pack(items, shards).items()), "number long, shard int")
-    rows = rows.join(F.broadcast(placed), "number")
-
-    # Slots run on from part to part of a shard, so that no task numbers a whole shard.
-    parts = max(1, count // (shards * SLOT_ROWS))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(parts)))
-    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("shard", "part").count().select(
-        "shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")
+    groups = saved(rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies")), "shard-groups")
+
+    # Rows of frequent texts are spread over parts. There are fewer than FREQUENT + `shards` such texts, since
+    # each has more than that part of all rows or bytes. Those too large for one shard are packed part by part.
+    is_large = F.col("bytes") > (total or 0) // shards
+    is_frequent = (F.col("copies") > 1) & (is_large | (F.col("copies") * FREQUENT > count))
+    frequent = groups.filter(is_frequent).select("group", is_large.alias("large")).collect()
+    large = F.col("group").isin([r["group"] for r in frequent if r["large"]])
+    spread = F.col("group").isin([r["group"] for r in frequent])
+    rows = rows.withColumn("part", F.when(spread, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(F.lit(0).cast("long")))
+    every_part = F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))
+    whole = groups.filter(~large).select("group", "bytes", F.when(spread, every_part).otherwise(F.array(F.lit(0).cast("long"))).alias("parts"))
+    pieces = rows.filter(large).groupBy("group", "part").agg(F.sum("size").alias("bytes"))
+    items = saved(whole.unionByName(pieces.select("group", "bytes", F.array("part").alias("parts"))), "shard-items")
+
+    # The driver packs sizes, not items: texts have few distinct sizes, however many there are.
+    runs, taken = [], Counter()
+    for size, shard, number in pack(dict(map(tuple, items.groupBy("bytes").count().collect())), shards):
+        runs.append((size, taken[size], taken[size] + number, shard))
+        taken[size] += number
+    placed = rows.sparkSession.createDataFrame(runs, "bytes long, start long, end long, shard int")
+    if len(runs) <= BROADCAST_RUNS:
+        placed = F.broadcast(placed)
+    homes = (
+        numbered(items, items.count(), "bytes", "number", "group", "parts")
+        .join(placed, "bytes").filter("number >= start and number < end")
+        .select("group", F.explode("parts").alias("part"), "shard")
     )
-    within = Window.partitionBy("shard", "part").orderBy("doc_id", "group")
-    return rows.withColumn("within", F.row_number().over(within) - 1).join(offsets, ["shard", "part"]).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("offset") + F.col("within")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    return numbered(rows.join(homes, ["group", "part"]), count, "shard", "slot", "doc_id", "group").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
