@@ -217,3 +217,14 @@ SELECT coalesce(b.local_date, a.local_date) AS local_date,
        round_even((coalesce(a.kwh, 0.0) - coalesce(b.kwh, 0.0)) * 100, 0) / 100 AS delta_kwh
 FROM b FULL OUTER JOIN a ON b.local_date = a.local_date
 """
+
+SILENCE_ALERTS_SQL = f"""WITH {lines_cte()},
+heard AS (
+  SELECT DISTINCT device_id, ingested_tz AS heard_at FROM lines
+  WHERE ingested_tz IS NOT NULL AND is_correction IS NOT TRUE
+    AND device_id IN (SELECT device_id FROM devices WHERE status = 'active')
+),
+gaps AS (SELECT *, lead(heard_at) OVER (PARTITION BY device_id ORDER BY heard_at) AS next_at FROM heard)
+SELECT device_id, heard_at AT TIME ZONE 'UTC' AS silent_from, next_at AT TIME ZONE 'UTC' AS heard_again
+FROM gaps
+WHERE coalesce(next_at, (SELECT max(ingested_tz) FROM lines)) > heard_at + INTERVAL 6 HOUR"""
