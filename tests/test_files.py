@@ -136,3 +136,16 @@ def test_single_date_overwrite_leaves_other_dates(spark, scratch):
     assert back.filter("report_date = DATE'2026-03-02'").count() == 1
     assert back.filter("report_date IS NULL").count() == 1
     assert INTERVAL["report_date"].dataType.simpleString() == "date"
+
+
+def test_numbering_lines_leaves_them_in_their_tasks(spark, scratch):
+    _write(f"{scratch}/lines/part-0.jsonl", "a\nb\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more lines than can be sent to every task
+    try:
+        numbered = files.number_lines(spark.read.text(f"{scratch}/lines"))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(numbered) == [(1, "a"), (2, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
