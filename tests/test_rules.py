@@ -65,6 +65,15 @@ def test_latest_version_prefers_null_ingestion_then_later_instant_then_sequence(
     assert sorted(r.ingest_seq for r in latest.collect()) == [2, 5, 6, 8]
 
 
+def test_lines_are_dealt_by_reading_before_they_are_sorted(spark):
+    rows = [line(1, "A"), line(2, "A"), line(3, None), line(4, None), line(5, "B"), line(5, "B")]
+    latest = versions.latest_readings(telemetry(spark, rows))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.split("Exchange hashpartitioning(reading_id")
+    assert len(dealt) == 2 and "Sort [" not in dealt[1]
+    assert rows_of(latest, ["ingest_seq"]) == [(2,), (4,), (5,)]
+
+
 def test_classification_order_and_reasons(spark, dims):
     devices, households = dims
     rows = [

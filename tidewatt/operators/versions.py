@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt.sources.schemas import TELEMETRY_COLUMNS
@@ -83,10 +83,21 @@ def _version(columns: list[str]) -> Column:
 
 
 def latest_readings(telemetry: DataFrame, *more: str) -> DataFrame:
-    """The latest version of each reading, all columns as delivered and those in ``more``; one scan and one shuffle."""
+    """The latest version of each reading, all columns as delivered and those in ``more``; one shuffle of the lines.
+
+    Lines are dealt out by reading before they are sorted, so that each task sorts a small part; sorting them
+    where they are read would spill whole files to disk. Lines without an id are all versions of one reading and
+    may be many, so they are combined where they are read.
+    """
     columns = [*TELEMETRY_COLUMNS, *more]
-    latest = telemetry.groupBy("reading_id").agg(F.max(_version(columns)).alias("_latest"))
-    return latest.select(*[F.col(c if c == "reading_id" else f"_latest.{c}").alias(c) for c in columns])
+    newest_first = Window.partitionBy("reading_id").orderBy(ingested_rank().desc(), F.col("ingest_seq").desc())
+    named = telemetry.filter("reading_id is not null").select(*columns).repartition("reading_id")
+    named = named.withColumn("_place", F.row_number().over(newest_first)).filter("_place = 1")
+    nameless = telemetry.filter("reading_id is null").agg(F.max(_version(columns)).alias("_latest")).filter("_latest is not null")
+    no_id = F.lit(None).cast("string").alias("reading_id")
+    return named.select(*columns).unionByName(
+        nameless.select(*[no_id if c == "reading_id" else F.col(f"_latest.{c}").alias(c) for c in columns])
+    )
 
 
 def reject_duplicates(telemetry: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ class StoredCuration:
         delivery = delivery.select(*TELEMETRY_COLUMNS)
         old = None
         if pieces:
-            delivery = writer.write("received", delivery.dropDuplicates(["ingest_seq"]))
+            delivery = writer.write("received", delivery)
             delivery = self._unknown(delivery, pieces)
             ids = delivery.select(F.col("reading_id").alias("_id")).distinct()
             latest = self._live(pieces, "latest")
@@ -226,8 +226,7 @@ class StoredCuration:
             old = old.join(ids, old["reading_id"].eqNullSafe(ids["_id"]), "left_semi")
             losers = delivery.unionByName(old.select(*TELEMETRY_COLUMNS))
         superseded = losers.join(latest.select("ingest_seq"), "ingest_seq", "left_anti").select(*TELEMETRY_COLUMNS)
-        if old is None:
-            superseded = superseded.dropDuplicates(["ingest_seq"])
+        superseded = superseded.dropDuplicates(["ingest_seq"])
         writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
 
     def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]]) -> DataFrame:
@@ -302,11 +301,11 @@ class _Update:
                 df = df.withColumn("since", F.lit(self.update).cast("long"))
             df = df.select(*schema.fieldNames())
             self.pieces.append((name, folder))
-        df.write.parquet(f"{self.store.output}/{folder}")
+        df.write.parquet(f"{self.store.output}/{folder}", compression="zstd")
         return self.store.spark.read.schema(df.schema).parquet(f"{self.store.output}/{folder}")
 
     def write_latest(self, latest: DataFrame, devices: DataFrame, units: Units) -> DataFrame:
-        """The readings' latest versions with how they are judged, in order of device within each file."""
+        """The readings' latest versions with how they are judged."""
         if self.store.tables:
             judged = curation.judge(latest.withColumn("is_latest", F.lit(True)), devices, units)
         else:
@@ -314,7 +313,7 @@ class _Update:
             judged = latest.withColumns(
                 {"value_kwh": nothing.cast("double"), "reject_kind": nothing.cast("string"), "was_missing": nothing.cast("boolean")}
             )
-        return self.write("latest", judged.sortWithinPartitions("device_id"))
+        return self.write("latest", judged)
 
     def finish(
         self, pieces: list[tuple[str, str]], latest: DataFrame, old: DataFrame | None, superseded: DataFrame | None,
