@@ -136,9 +136,9 @@ class StoredCuration:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*folders)
 
-    def _live(self, pieces: list[tuple[str, str]], name: str) -> DataFrame:
-        """A table's rows that no later update replaced."""
-        rows = self._read(pieces, name)
+    def _live(self, pieces: list[tuple[str, str]], name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or those in ``rows``, that no later update replaced."""
+        rows = self._read(pieces, name) if rows is None else rows
         if name == "summary":
             if sum(table == name for table, _ in pieces) > 1:
                 newest = F.max(F.struct("since", "ended", *MEASURES)).alias("_newest")
@@ -209,10 +209,11 @@ class StoredCuration:
         if pieces:
             delivery = writer.write("received", delivery)
             delivery = self._unknown(delivery, pieces)
-            ids = delivery.select(F.col("reading_id").alias("_id")).distinct()
-            latest = self._live(pieces, "latest")
-            old = latest.join(ids, latest["reading_id"].eqNullSafe(ids["_id"]), "left_semi").drop("since")
-            old = writer.write("earlier", old)
+            stored = self._read(pieces, "latest")
+            reading = F.xxhash64("reading_id").alias("_reading")  # equal for few others, which then change nothing
+            named = stored.select(reading, "ingest_seq").join(delivery.select(reading).distinct(), "_reading", "left_semi")
+            old = writer.pick("touched", stored, named)
+            old = writer.write("earlier", self._live(pieces, "latest", old).drop("since"))
             contenders = delivery.withColumn("known", F.lit(False)).unionByName(
                 old.select(*TELEMETRY_COLUMNS, F.lit(True).alias("known"))
             )
@@ -304,6 +305,14 @@ class _Update:
         df.write.parquet(f"{self.store.output}/{folder}", compression="zstd")
         return self.store.spark.read.schema(df.schema).parquet(f"{self.store.output}/{folder}")
 
+    def pick(self, name: str, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``ingest_seq`` is in ``wanted``.
+
+        The numbers are written first. Spark then knows how many they are, and sends few of them to the rows instead
+        of shuffling whole rows to them.
+        """
+        return rows.join(self.write(name, wanted.select("ingest_seq")), "ingest_seq", "left_semi")
+
     def write_latest(self, latest: DataFrame, devices: DataFrame, units: Units) -> DataFrame:
         """The readings' latest versions with how they are judged."""
         if self.store.tables:
