@@ -221,13 +221,14 @@ class StoredCuration:
         else:
             changed = versions.latest_readings(delivery)
         latest = writer.write_latest(changed, self.registry(update), self.units(update))
-        losers = delivery
+        losers, superseded = delivery, None
         if old is not None:
             ids = latest.select(F.col("reading_id").alias("_id"))
             old = old.join(ids, old["reading_id"].eqNullSafe(ids["_id"]), "left_semi")
             losers = delivery.unionByName(old.select(*TELEMETRY_COLUMNS))
-        superseded = losers.join(latest.select("ingest_seq"), "ingest_seq", "left_anti").select(*TELEMETRY_COLUMNS)
-        superseded = superseded.dropDuplicates(["ingest_seq"])
+        if "rejects" in self.tables:
+            lost = losers.select("ingest_seq").join(latest.select("ingest_seq"), "ingest_seq", "left_anti")
+            superseded = writer.pick("superseded", losers, lost).select(*TELEMETRY_COLUMNS).dropDuplicates(["ingest_seq"])
         writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
 
     def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]]) -> DataFrame:
