@@ -39,3 +39,17 @@ def test_few_stored_rows_are_found_without_shuffling_the_others(spark, lines, sc
     found = update.pick("wanted", lines, many)
     assert sorted(r.ingest_seq for r in found.collect()) == [2, 5]
     assert "BroadcastHashJoin" in _plan(found) and "hashpartitioning" not in _plan(found)
+
+
+def test_curated_rows_are_stored_where_they_are_judged(spark, lines, scratch, monkeypatch):
+    plans = {}
+    write = _Update.write
+
+    def noted(self, name, df):
+        plans[name] = _plan(df)
+        return write(self, name, df)
+
+    monkeypatch.setattr(_Update, "write", noted)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark))
+    store.apply(lines, 1)
+    assert "report_date" in plans["intervals"] and "hashpartitioning(report_date" not in plans["intervals"]

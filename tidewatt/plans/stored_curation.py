@@ -342,8 +342,8 @@ class _Update:
             new = curation.interval_dataset_from_classified(
                 latest, devices, store.households, store.zone, "ingest_seq", frequent=frequent
             )
-            # Files hold few days each, so that a day's rows are found by the files' own statistics.
-            self.write("intervals", new.hint("rebalance", F.col("report_date")).sortWithinPartitions("report_date"))
+            # Sorted files let a day's rows be found by their own statistics.
+            self.write("intervals", new.sortWithinPartitions("report_date"))
         if "summary" in store.tables:
             self.write("summary", self._summary(pieces, latest, old))
         renewed = {name for name, _ in self.pieces} & {"devices", "units"}
