@@ -53,3 +53,8 @@ def test_curated_rows_are_stored_where_they_are_judged(spark, lines, scratch, mo
     store = StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark))
     store.apply(lines, 1)
     assert "report_date" in plans["intervals"] and "hashpartitioning(report_date" not in plans["intervals"]
+    # These numbers lie between those stored; whole lines are compared by number only if some are known.
+    more = [line(0, "C"), line(6, "D")]
+    store.apply(typed_telemetry(spark.createDataFrame(more, TELEMETRY_DDL)), 2)
+    assert store.table("latest").count() == 5
+    assert "known" in plans

@@ -208,7 +208,7 @@ class StoredCuration:
         old = None
         if pieces:
             delivery = writer.write("received", delivery)
-            delivery = self._unknown(delivery, pieces)
+            delivery = self._unknown(delivery, pieces, writer)
             stored = self._read(pieces, "latest")
             reading = F.xxhash64("reading_id").alias("_reading")  # equal for few others, which then change nothing
             named = stored.select(reading, "ingest_seq").join(delivery.select(reading).distinct(), "_reading", "left_semi")
@@ -231,14 +231,17 @@ class StoredCuration:
             superseded = writer.pick("superseded", losers, lost).select(*TELEMETRY_COLUMNS).dropDuplicates(["ingest_seq"])
         writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
 
-    def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]]) -> DataFrame:
-        """The delivered lines that were not delivered before. Later lines have a greater ``ingest_seq``, as a rule."""
-        newest = self._read(pieces, "latest").agg(F.max("ingest_seq")).first()[0]
-        if newest is None or not delivery.filter(F.col("ingest_seq") <= newest).take(1):
+    def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]], writer: _Update) -> DataFrame:
+        """The delivered lines that were not delivered before."""
+        first, last = delivery.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+        if first is None:
             return delivery
-        for name in ("latest", "rejects"):
-            delivery = delivery.join(self._read(pieces, name).select("ingest_seq"), "ingest_seq", "left_anti")
-        return delivery.select(*TELEMETRY_COLUMNS)
+        stored = self._read(pieces, "latest").select("ingest_seq").union(self._read(pieces, "rejects").select("ingest_seq"))
+        stored = stored.filter(F.col("ingest_seq").between(F.lit(first), F.lit(last)))
+        if not stored.take(1):  # as a rule: later lines have a greater number
+            return delivery
+        known = writer.write("known", delivery.select("ingest_seq").join(stored, "ingest_seq", "left_semi"))
+        return delivery.join(known, "ingest_seq", "left_anti").select(*TELEMETRY_COLUMNS)
 
     def apply_registry(self, devices: DataFrame, update: int, run_at: dt.datetime | Column | None = None) -> None:
         """Publish the tables after a later device registry; it applies to all readings, earlier ones too.
