@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from test_rules import TELEMETRY_DDL, line
 from test_streaming import _dims
+from tidewatt.operators import versions
 from tidewatt.plans.stored_curation import StoredCuration, _Update
 from tidewatt.sources.tables import typed_telemetry
 
@@ -33,6 +34,12 @@ def _plan(df) -> str:
     return text.getvalue()
 
 
+def test_lines_are_flagged_without_a_join(spark, lines):
+    flagged = versions.flag_latest(lines)
+    assert {r.ingest_seq: r.is_latest for r in flagged.collect()} == {1: False, 2: True, 3: False, 4: True, 5: True}
+    assert "Join" not in _plan(flagged)
+
+
 def test_few_stored_rows_are_found_without_shuffling_the_others(spark, lines, scratch):
     update = _Update(StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark)), 1)
     many = spark.range(10**9).select(F.col("id").alias("ingest_seq")).filter("ingest_seq in (2, 5)")
