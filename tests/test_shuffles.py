@@ -48,15 +48,20 @@ def test_few_stored_rows_are_found_without_shuffling_the_others(spark, lines, sc
     assert "BroadcastHashJoin" in _plan(found) and "hashpartitioning" not in _plan(found)
 
 
-def test_curated_rows_are_stored_where_they_are_judged(spark, lines, scratch, monkeypatch):
-    plans = {}
-    write = _Update.write
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan by which each folder of an update was last written."""
+    noted, write = {}, _Update.write
 
-    def noted(self, name, df):
-        plans[name] = _plan(df)
+    def note(self, name, df):
+        noted[name] = _plan(df)
         return write(self, name, df)
 
-    monkeypatch.setattr(_Update, "write", noted)
+    monkeypatch.setattr(_Update, "write", note)
+    return noted
+
+
+def test_curated_rows_are_stored_where_they_are_judged(spark, lines, scratch, plans):
     store = StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark))
     store.apply(lines, 1)
     assert "report_date" in plans["intervals"] and "hashpartitioning(report_date" not in plans["intervals"]
@@ -65,3 +70,11 @@ def test_curated_rows_are_stored_where_they_are_judged(spark, lines, scratch, mo
     store.apply(typed_telemetry(spark.createDataFrame(more, TELEMETRY_DDL)), 2)
     assert store.table("latest").count() == 5
     assert "known" in plans
+
+
+def test_first_rejects_are_stored_without_shuffling_lines_again(spark, lines, scratch, plans):
+    store = StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark))
+    store.apply(lines.unionByName(lines.filter("ingest_seq in (1, 2, 3, 4)")), 1)  # copies of a line are one line
+    assert "Exchange" not in plans["rejects"] and "Join" not in plans["rejects"]
+    assert sorted(r.ingest_seq for r in store.table("rejects").collect()) == [1, 3]
+    assert sorted(r.ingest_seq for r in store.table("latest").collect()) == [2, 4, 5]

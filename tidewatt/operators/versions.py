@@ -77,6 +77,22 @@ def flag_latest(telemetry: DataFrame, flag: str = "is_latest") -> DataFrame:
     return named.unionByName(nameless.withColumn(flag, version_key() == newest))
 
 
+def distinct_lines(telemetry: DataFrame) -> DataFrame:
+    """Every line once, with a boolean ``is_latest``: true for its reading's latest version; one shuffle of the lines.
+
+    Rows with the same ``ingest_seq`` are copies of one line. Lines without an id may be many, so they are dealt out
+    by that number and compared with the latest of them.
+    """
+    nameless = F.col("reading_id").isNull()
+    newest_first = Window.partitionBy("reading_id", F.when(nameless, F.col("ingest_seq"))).orderBy(
+        ingested_rank().desc(), F.col("ingest_seq").desc()
+    )
+    newest = telemetry.filter(nameless).agg(F.max(version_key())).scalar()
+    lines = telemetry.select(*TELEMETRY_COLUMNS).withColumn("_newer", F.lag("ingest_seq").over(newest_first))
+    is_latest = F.when(nameless, version_key() == newest).otherwise(F.col("_newer").isNull())
+    return lines.filter("_newer is null or _newer != ingest_seq").withColumn("is_latest", is_latest).drop("_newer")
+
+
 def _version(columns: list[str]) -> Column:
     """A struct whose greatest value within a reading is its latest version, holding ``columns``."""
     others = [F.col(c) for c in columns if c not in ("ingest_seq", "reading_id")]

@@ -2,7 +2,8 @@
 
 An update writes only rows that are new or changed, as small files of its own:
 
-* ``updates/<update>/latest``     readings whose latest version changed, with how it was judged
+* ``updates/<update>/latest``     readings whose latest version changed, with how it was judged; where a first
+  delivery's rejects are kept, also its superseded lines, which readers leave out
 * ``updates/<update>/replaced``   the lines whose earlier rows these replace, by ``ingest_seq``
 * ``updates/<update>/intervals``  the curated rows of those readings
 * ``updates/<update>/rejects``    lines set aside for the first time, or now for another reason
@@ -40,6 +41,7 @@ from tidewatt.sources.tables import typed_telemetry
 TABLES = ("intervals", "rejects", "summary")
 HOUSEHOLD_DAY = ["household_id", "local_date"]
 MEASURES = ["total_consumption_kwh", "record_count", "unique_devices"]
+SUPERSEDED, NOT_SUPERSEDED = "reject_kind <=> 'duplicates'", "not (reject_kind <=> 'duplicates')"
 
 
 def _with(schema: T.StructType, more: str) -> T.StructType:
@@ -134,7 +136,8 @@ class StoredCuration:
         folders = [f"{self.output}/{folder}" for table, folder in pieces if table == name]
         if not folders:
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+        rows = self.spark.read.schema(self.schemas[name]).parquet(*folders)
+        return rows.filter(NOT_SUPERSEDED) if name == "latest" else rows
 
     def _live(self, pieces: list[tuple[str, str]], name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table's rows, or those in ``rows``, that no later update replaced."""
@@ -205,7 +208,7 @@ class StoredCuration:
             return
         pieces, writer = self._pieces(update), _Update(self, update)
         delivery = delivery.select(*TELEMETRY_COLUMNS)
-        old = None
+        old = superseded = None
         if pieces:
             delivery = writer.write("received", delivery)
             delivery = self._unknown(delivery, pieces, writer)
@@ -218,15 +221,19 @@ class StoredCuration:
                 old.select(*TELEMETRY_COLUMNS, F.lit(True).alias("known"))
             )
             changed = versions.latest_readings(contenders, "known").filter("not known").drop("known")
+        elif "rejects" in self.tables:
+            changed = versions.distinct_lines(delivery)
         else:
             changed = versions.latest_readings(delivery)
-        latest = writer.write_latest(changed, self.registry(update), self.units(update))
-        losers, superseded = delivery, None
+        lines = writer.write_latest(changed, self.registry(update), self.units(update))
+        latest = lines.filter(NOT_SUPERSEDED)
         if old is not None:
             ids = latest.select(F.col("reading_id").alias("_id"))
             old = old.join(ids, old["reading_id"].eqNullSafe(ids["_id"]), "left_semi")
+        if "rejects" in self.tables and old is None:
+            superseded = lines.filter(SUPERSEDED).select(*TELEMETRY_COLUMNS)
+        elif "rejects" in self.tables:
             losers = delivery.unionByName(old.select(*TELEMETRY_COLUMNS))
-        if "rejects" in self.tables:
             lost = losers.select("ingest_seq").join(latest.select("ingest_seq"), "ingest_seq", "left_anti")
             superseded = writer.pick("superseded", losers, lost).select(*TELEMETRY_COLUMNS).dropDuplicates(["ingest_seq"])
         writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
@@ -318,9 +325,10 @@ class _Update:
         return rows.join(self.write(name, wanted.select("ingest_seq")), "ingest_seq", "left_semi")
 
     def write_latest(self, latest: DataFrame, devices: DataFrame, units: Units) -> DataFrame:
-        """The readings' latest versions with how they are judged."""
+        """The readings' latest versions with how they are judged; also superseded lines, where ``is_latest`` tells them."""
         if self.store.tables:
-            judged = curation.judge(latest.withColumn("is_latest", F.lit(True)), devices, units)
+            flagged = latest if "is_latest" in latest.columns else latest.withColumn("is_latest", F.lit(True))
+            judged = curation.judge(flagged, devices, units)
         else:
             nothing = F.lit(None)
             judged = latest.withColumns(
