@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from test_rules import TELEMETRY_DDL, line
 from test_streaming import _dims
 from tidewatt.operators import versions
-from tidewatt.plans.stored_curation import StoredCuration, _Update
+from tidewatt.plans.stored_curation import StoredCuration, _Update, is_packed, packed
 from tidewatt.sources.tables import typed_telemetry
 
 
@@ -78,3 +78,11 @@ def test_first_rejects_are_stored_without_shuffling_lines_again(spark, lines, sc
     assert "Exchange" not in plans["rejects"] and "Join" not in plans["rejects"]
     assert sorted(r.ingest_seq for r in store.table("rejects").collect()) == [1, 3]
     assert sorted(r.ingest_seq for r in store.table("latest").collect()) == [2, 4, 5]
+
+
+def test_many_line_numbers_are_kept_in_few_rows(spark):
+    numbers = spark.range(-1000, 100_000).select(F.col("id").alias("ingest_seq"))
+    wanted = packed(numbers.filter("ingest_seq % 3 = 0"))
+    assert wanted.count() <= 101_000 / 64 + 2
+    found = numbers.join(wanted, is_packed(wanted), "left_semi")
+    assert found.filter("ingest_seq % 3 != 0").isEmpty() and found.count() == numbers.filter("ingest_seq % 3 = 0").count()

@@ -4,7 +4,7 @@ An update writes only rows that are new or changed, as small files of its own:
 
 * ``updates/<update>/latest``     readings whose latest version changed, with how it was judged; where a first
   delivery's rejects are kept, also its superseded lines, which readers leave out
-* ``updates/<update>/replaced``   the lines whose earlier rows these replace, by ``ingest_seq``
+* ``updates/<update>/replaced``   the lines whose earlier rows these replace, by ``ingest_seq``, 64 to a row
 * ``updates/<update>/intervals``  the curated rows of those readings
 * ``updates/<update>/rejects``    lines set aside for the first time, or now for another reason
 * ``updates/<update>/summary``    household-days whose figures changed, also those that ended
@@ -61,6 +61,23 @@ def changed_devices(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.filter(~F.col("_before").eqNullSafe(F.col("_after"))).select("device_id")
 
 
+BLOCK, BIT = "shiftright(ingest_seq, 6)", "shiftleft(1L, CAST(ingest_seq & 63 AS INT))"
+
+
+def packed(lines: DataFrame) -> DataFrame:
+    """The ``ingest_seq`` of lines, 64 consecutive ones to a row: their ``block``, and in ``bits`` one bit for each.
+
+    Even many numbers then stay few and small enough to be sent to the rows that are looked for.
+    """
+    blocks = lines.groupBy(F.expr(BLOCK).alias("block")).agg(F.bit_or(F.expr(BIT)).alias("bits"))
+    return blocks.sortWithinPartitions("block")
+
+
+def is_packed(numbers: DataFrame) -> Column:
+    """Join condition: a row's ``ingest_seq`` is among packed ``numbers``."""
+    return (F.expr(BLOCK) == numbers["block"]) & (F.expr(BIT).bitwiseAND(numbers["bits"]) != 0)
+
+
 class StoredCuration:
     """The curated tables ``intervals``, ``rejects``, ``summary`` and ``latest`` in the folder ``output``.
 
@@ -87,7 +104,7 @@ class StoredCuration:
         lines = typed_telemetry(spark.createDataFrame([], "ingest_seq long")).schema
         self.schemas = {
             "latest": _with(lines, "value_kwh double, reject_kind string, was_missing boolean, since long"),
-            "replaced": T.StructType.fromDDL("ingest_seq long, since long"),
+            "replaced": T.StructType.fromDDL("block long, bits long, since long"),
             "intervals": _with(INTERVAL, "ingest_seq long, since long"),
             "rejects": _with(REJECTS, "since long"),
             "summary": _with(DAILY_SUMMARY, "ended boolean, previous long, since long"),
@@ -150,8 +167,7 @@ class StoredCuration:
         if not any(table == "replaced" for table, _ in pieces):
             return rows
         replaced = self._read(pieces, "replaced")
-        later = (rows["ingest_seq"] == replaced["ingest_seq"]) & (rows["since"] < replaced["since"])
-        return rows.join(replaced, later, "left_anti")
+        return rows.join(replaced, is_packed(replaced) & (rows["since"] < replaced["since"]), "left_anti")
 
     def table(self, name: str, update: int | None = None) -> DataFrame:
         """A table as the newest update published it, or as ``update`` did; empty before any."""
@@ -173,8 +189,8 @@ class StoredCuration:
         earlier = [u for u in self.updates() if u < update]
         before = self._pieces(earlier[-1]) if earlier else []
         own = [piece for piece in self._pieces_at(self._manifests(newest=False)[update]) if piece not in before]
-        replaced = self._read(own, "replaced").select("ingest_seq")
-        gone = self._live(before, "intervals").join(replaced, "ingest_seq", "left_semi")
+        replaced = self._read(own, "replaced").drop("since")
+        gone = self._live(before, "intervals").join(replaced, is_packed(replaced), "left_semi")
         columns = self.public["intervals"].fieldNames()
         rows = self._read(own, "intervals").select(*columns, F.lit(1).alias("_more")).unionByName(
             gone.select(*columns, F.lit(-1).alias("_more"))
@@ -319,10 +335,11 @@ class _Update:
     def pick(self, name: str, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """The ``rows`` whose ``ingest_seq`` is in ``wanted``.
 
-        The numbers are written first. Spark then knows how many they are, and sends few of them to the rows instead
+        The numbers are written first, packed. Spark then knows how many they are, and sends them to the rows instead
         of shuffling whole rows to them.
         """
-        return rows.join(self.write(name, wanted.select("ingest_seq")), "ingest_seq", "left_semi")
+        numbers = self.write(name, packed(wanted))
+        return rows.join(numbers, is_packed(numbers), "left_semi")
 
     def write_latest(self, latest: DataFrame, devices: DataFrame, units: Units) -> DataFrame:
         """The readings' latest versions with how they are judged; also superseded lines, where ``is_latest`` tells them."""
@@ -343,7 +360,7 @@ class _Update:
         """Write the other tables' rows and publish. ``old`` are the latest versions that ``latest`` replaces."""
         store = self.store
         if old is not None:
-            self.write("replaced", old.select("ingest_seq"))
+            self.write("replaced", packed(old))
         if "rejects" in store.tables:
             self.write("rejects", self._rejects(pieces, latest, superseded, run_at))
         if "intervals" in store.tables:
