@@ -86,3 +86,15 @@ def test_many_line_numbers_are_kept_in_few_rows(spark):
     assert wanted.count() <= 101_000 / 64 + 2
     found = numbers.join(wanted, is_packed(wanted), "left_semi")
     assert found.filter("ingest_seq % 3 != 0").isEmpty() and found.count() == numbers.filter("ingest_seq % 3 = 0").count()
+
+
+def test_later_registry_replaces_rows_by_device(spark, lines, scratch, plans):
+    devices, households = _dims(spark)
+    store = StoredCuration(spark, os.path.join(scratch, "out"), devices, households)
+    store.apply(lines, 1)
+    store.apply_registry(devices.withColumn("status", F.lit("inactive")), 2)
+    assert "changed" in plans and "replaced" not in plans
+    assert store.table("intervals").isEmpty() and store.table("latest").count() == 3
+    kinds = {r.ingest_seq: r.reject_kind for r in store.table("rejects").collect()}
+    assert kinds == {1: "duplicates", 3: "duplicates", 2: "inactive_devices", 4: "inactive_devices", 5: "inactive_devices"}
+    assert {(r.change, r.copies) for r in store.interval_changes(2).collect()} == {("removed", 1)}

@@ -5,6 +5,7 @@ An update writes only rows that are new or changed, as small files of its own:
 * ``updates/<update>/latest``     readings whose latest version changed, with how it was judged; where a first
   delivery's rejects are kept, also its superseded lines, which readers leave out
 * ``updates/<update>/replaced``   the lines whose earlier rows these replace, by ``ingest_seq``, 64 to a row
+* ``updates/<update>/changed``    for a later registry instead: the devices whose readings' earlier rows these replace
 * ``updates/<update>/intervals``  the curated rows of those readings
 * ``updates/<update>/rejects``    lines set aside for the first time, or now for another reason
 * ``updates/<update>/summary``    household-days whose figures changed, also those that ended
@@ -105,6 +106,7 @@ class StoredCuration:
         self.schemas = {
             "latest": _with(lines, "value_kwh double, reject_kind string, was_missing boolean, since long"),
             "replaced": T.StructType.fromDDL("block long, bits long, since long"),
+            "changed": T.StructType.fromDDL("device_id string, since long"),
             "intervals": _with(INTERVAL, "ingest_seq long, since long"),
             "rejects": _with(REJECTS, "since long"),
             "summary": _with(DAILY_SUMMARY, "ended boolean, previous long, since long"),
@@ -164,10 +166,17 @@ class StoredCuration:
                 newest = F.max(F.struct("since", "ended", *MEASURES)).alias("_newest")
                 rows = rows.groupBy(*HOUSEHOLD_DAY).agg(newest).select(*HOUSEHOLD_DAY, "_newest.*")
             return rows.filter("not ended")
-        if not any(table == "replaced" for table, _ in pieces):
-            return rows
-        replaced = self._read(pieces, "replaced")
-        return rows.join(replaced, is_packed(replaced) & (rows["since"] < replaced["since"]), "left_anti")
+        kinds = {table for table, _ in pieces}
+        if "replaced" in kinds:
+            replaced = self._read(pieces, "replaced")
+            rows = rows.join(replaced, is_packed(replaced) & (rows["since"] < replaced["since"]), "left_anti")
+        if "changed" in kinds:
+            changed = self._read(pieces, "changed")
+            later = (rows["device_id"] == changed["device_id"]) & (rows["since"] < changed["since"])
+            if name == "rejects":  # superseded lines are so whatever the registry says
+                later = later & F.expr(NOT_SUPERSEDED)
+            rows = rows.join(changed, later, "left_anti")
+        return rows
 
     def table(self, name: str, update: int | None = None) -> DataFrame:
         """A table as the newest update published it, or as ``update`` did; empty before any."""
@@ -189,8 +198,12 @@ class StoredCuration:
         earlier = [u for u in self.updates() if u < update]
         before = self._pieces(earlier[-1]) if earlier else []
         own = [piece for piece in self._pieces_at(self._manifests(newest=False)[update]) if piece not in before]
-        replaced = self._read(own, "replaced").drop("since")
-        gone = self._live(before, "intervals").join(replaced, is_packed(replaced), "left_semi")
+        gone = self._live(before, "intervals")
+        if any(table == "changed" for table, _ in own):
+            gone = gone.join(self._read(own, "changed"), "device_id", "left_semi")
+        else:
+            replaced = self._read(own, "replaced")
+            gone = gone.join(replaced, is_packed(replaced), "left_semi")
         columns = self.public["intervals"].fieldNames()
         rows = self._read(own, "intervals").select(*columns, F.lit(1).alias("_more")).unionByName(
             gone.select(*columns, F.lit(-1).alias("_more"))
@@ -359,12 +372,12 @@ class _Update:
     ) -> None:
         """Write the other tables' rows and publish. ``old`` are the latest versions that ``latest`` replaces."""
         store = self.store
-        if old is not None:
+        own = any(name == "devices" for name, _ in self.pieces)
+        if old is not None and not own:
             self.write("replaced", packed(old))
         if "rejects" in store.tables:
             self.write("rejects", self._rejects(pieces, latest, superseded, run_at))
         if "intervals" in store.tables:
-            own = any(name == "devices" for name, _ in self.pieces)
             devices = store._read(self.pieces, "devices") if own else store.registry(self.update)
             frequent = frequent_households(curation.kept_lines(latest))
             new = curation.interval_dataset_from_classified(
