@@ -8,12 +8,15 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from test_rules import TELEMETRY_DDL, line
 from test_streaming import _dims
+from tidewatt.functions.energy import exact_sum
+from tidewatt.functions.instants import local_date
 from tidewatt.operators import versions
 from tidewatt.plans.stored_curation import StoredCuration, _Update, is_packed, packed
 from tidewatt.sources.tables import typed_telemetry
@@ -76,6 +79,7 @@ def test_first_rejects_are_stored_without_shuffling_lines_again(spark, lines, sc
     store = StoredCuration(spark, os.path.join(scratch, "out"), *_dims(spark))
     store.apply(lines.unionByName(lines.filter("ingest_seq in (1, 2, 3, 4)")), 1)  # copies of a line are one line
     assert "Exchange" not in plans["rejects"] and "Join" not in plans["rejects"]
+    assert plans["rejects"].count("FileScan") == 1
     assert sorted(r.ingest_seq for r in store.table("rejects").collect()) == [1, 3]
     assert sorted(r.ingest_seq for r in store.table("latest").collect()) == [2, 4, 5]
 
@@ -98,3 +102,17 @@ def test_later_registry_replaces_rows_by_device(spark, lines, scratch, plans):
     kinds = {r.ingest_seq: r.reject_kind for r in store.table("rejects").collect()}
     assert kinds == {1: "duplicates", 3: "duplicates", 2: "inactive_devices", 4: "inactive_devices", 5: "inactive_devices"}
     assert {(r.change, r.copies) for r in store.interval_changes(2).collect()} == {("removed", 1)}
+
+
+def test_local_dates_do_not_look_up_the_zone_for_each_row(spark):
+    instants = spark.sql("SELECT explode(array('2026-04-04T10:59:59Z', '2026-04-04T11:00:00Z', '1969-12-31T11:59:59Z', null)) AS t")
+    dates = instants.select(local_date(F.col("t").cast("timestamp"), "Pacific/Auckland").alias("day"))
+    assert [str(r.day) for r in dates.collect()] == ["2026-04-04", "2026-04-05", "1969-12-31", "None"]
+    assert "convert_timezone" not in _plan(dates)
+
+
+def test_values_of_few_decimals_are_added_as_whole_numbers(spark):
+    values = [0.1, 0.2, -0.000001, 900.0, 900.000001, 1 / 3, 1e-9, 123456789.125, 5e12, -0.0, None]
+    total = spark.createDataFrame([(v,) for v in values], "v double").agg(exact_sum("v").alias("total"))
+    assert total.first().total == float(sum(Decimal(repr(v)) for v in values if v is not None))
+    assert "bigint" in total.select("total")._jdf.queryExecution().analyzed().toString()

@@ -29,6 +29,8 @@ ALL_ENERGY_UNITS = Units((*METER_UNITS.to_kwh, ("mj", 1.0, 3.6), ("mwh", 1000.0,
 # Doubles have at most 17 digits. Below SMALL they are exact to 18 decimals, from there to LARGE
 # to 7, and either kind can be added ten billion times before its decimal sum overflows.
 SMALL, LARGE = 1e10, 1e21
+# Most meter values have at most 6 decimals. Counted in millionths, so many of them can be added as whole numbers.
+MILLION, MOST_MILLIONTHS = 1e6, 9e8
 
 
 def _col(c: Column | str) -> Column:
@@ -64,19 +66,23 @@ def nan_to_null(value: Column | str) -> Column:
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the exact decimal sum of a double column, as the nearest double; null without values.
 
-    Small and large values are summed as decimals of their own and joined exactly, so the sum does not
-    depend on the order in which partitions are combined. Only values of 1e21 and more (no meter's),
-    infinite ones and NaN are added as doubles.
+    Values of few decimals are summed as whole millionths, which is fastest; other small and large values as
+    decimals of their own. All are joined exactly, so the sum does not depend on the order in which partitions
+    are combined. Only values of 1e21 and more (no meter's), infinite ones and NaN are added as doubles.
     """
     value = _col(value)
     size = F.abs(value)
-    small = F.sum(F.when(size < SMALL, value).cast("decimal(28,18)"))
+    millionths = F.rint(value * F.lit(MILLION))
+    is_whole = (F.abs(millionths) <= MOST_MILLIONTHS) & (millionths / F.lit(MILLION) == value)
+    whole = F.sum(F.when(is_whole, millionths.cast("long"))).cast("decimal(19,0)") * F.expr("0.000001BD")
+    small = F.sum(F.when(~is_whole & (size < SMALL), value).cast("decimal(28,18)"))
     large = F.sum(F.when((size >= SMALL) & (size < LARGE), value).cast("decimal(28,7)"))
     beyond = F.sum(F.when(size >= LARGE, value))
     nothing = F.lit(0).cast("decimal(37,18)")
-    joined = F.coalesce(small.try_cast("decimal(37,18)"), nothing) + F.coalesce(large, nothing).try_cast("decimal(37,18)")
+    small = F.coalesce(small.try_cast("decimal(37,18)"), nothing) + F.coalesce(whole, nothing).cast("decimal(19,6)")
+    joined = small.try_cast("decimal(37,18)") + F.coalesce(large, nothing).try_cast("decimal(37,18)")
     # A large sum that leaves no room for 18 decimals is coarser than those as a double, too.
-    total = F.coalesce(joined.cast("double"), F.coalesce(small.cast("double"), F.lit(0.0)) + large.cast("double"))
+    total = F.coalesce(joined.cast("double"), small.cast("double") + large.cast("double"))
     return F.when(F.count(value) > 0, F.when(beyond.isNull(), total).otherwise(total + beyond))
 
 

@@ -63,7 +63,9 @@ def local_wall_clock(ts: Column | str, zone: str) -> Column:
 
 def local_date(ts: Column | str, zone: str) -> Column:
     """Calendar date of an instant in ``zone``, daylight saving aware."""
-    return F.to_date(local_wall_clock(ts, zone))
+    # Unlike convert_timezone, this looks the zone up once. Its result, read in UTC, is the local wall clock.
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(_col(ts), F.lit(zone)))
+    return F.date_from_unix_date(F.floor(local_seconds / F.lit(86_400)).cast("int"))
 
 
 def local_hour(ts: Column | str, zone: str) -> Column:

@@ -42,7 +42,7 @@ from tidewatt.sources.tables import typed_telemetry
 TABLES = ("intervals", "rejects", "summary")
 HOUSEHOLD_DAY = ["household_id", "local_date"]
 MEASURES = ["total_consumption_kwh", "record_count", "unique_devices"]
-SUPERSEDED, NOT_SUPERSEDED = "reject_kind <=> 'duplicates'", "not (reject_kind <=> 'duplicates')"
+NOT_SUPERSEDED = "not (reject_kind <=> 'duplicates')"
 
 
 def _with(schema: T.StructType, more: str) -> T.StructType:
@@ -237,7 +237,7 @@ class StoredCuration:
             return
         pieces, writer = self._pieces(update), _Update(self, update)
         delivery = delivery.select(*TELEMETRY_COLUMNS)
-        old = superseded = None
+        old = judged = None
         if pieces:
             delivery = writer.write("received", delivery)
             delivery = self._unknown(delivery, pieces, writer)
@@ -259,13 +259,16 @@ class StoredCuration:
         if old is not None:
             ids = latest.select(F.col("reading_id").alias("_id"))
             old = old.join(ids, old["reading_id"].eqNullSafe(ids["_id"]), "left_semi")
-        if "rejects" in self.tables and old is None:
-            superseded = lines.filter(SUPERSEDED).select(*TELEMETRY_COLUMNS)
-        elif "rejects" in self.tables:
+        if "rejects" in self.tables:
+            judged = lines.drop("since")
+        if "rejects" in self.tables and old is not None:
             losers = delivery.unionByName(old.select(*TELEMETRY_COLUMNS))
             lost = losers.select("ingest_seq").join(latest.select("ingest_seq"), "ingest_seq", "left_anti")
             superseded = writer.pick("superseded", losers, lost).select(*TELEMETRY_COLUMNS).dropDuplicates(["ingest_seq"])
-        writer.finish(pieces, latest, old, superseded, self.run_at if run_at is None else run_at)
+            judged = judged.unionByName(superseded.withColumns({
+                "value_kwh": F.lit(None).cast("double"), "reject_kind": F.lit("duplicates"), "was_missing": F.lit(False),
+            }))
+        writer.finish(pieces, latest, old, judged, self.run_at if run_at is None else run_at)
 
     def _unknown(self, delivery: DataFrame, pieces: list[tuple[str, str]], writer: _Update) -> DataFrame:
         """The delivered lines that were not delivered before."""
@@ -367,16 +370,17 @@ class _Update:
         return self.write("latest", judged)
 
     def finish(
-        self, pieces: list[tuple[str, str]], latest: DataFrame, old: DataFrame | None, superseded: DataFrame | None,
+        self, pieces: list[tuple[str, str]], latest: DataFrame, old: DataFrame | None, judged: DataFrame | None,
         run_at: dt.datetime | Column | None,
     ) -> None:
-        """Write the other tables' rows and publish. ``old`` are the latest versions that ``latest`` replaces."""
+        """Write the other tables' rows and publish. ``old`` are the latest versions that ``latest`` replaces, ``judged`` a
+        delivery's lines and those it supersedes; without them, ``latest`` are stored lines judged again."""
         store = self.store
         own = any(name == "devices" for name, _ in self.pieces)
         if old is not None and not own:
             self.write("replaced", packed(old))
         if "rejects" in store.tables:
-            self.write("rejects", self._rejects(pieces, latest, superseded, run_at))
+            self.write("rejects", self._rejects(pieces, latest, judged, run_at))
         if "intervals" in store.tables:
             devices = store._read(self.pieces, "devices") if own else store.registry(self.update)
             frequent = frequent_households(curation.kept_lines(latest))
@@ -392,13 +396,10 @@ class _Update:
         store._publish(self.update, kept + self.pieces)
 
     def _rejects(
-        self, pieces: list[tuple[str, str]], latest: DataFrame, superseded: DataFrame | None, run_at: dt.datetime | Column | None
+        self, pieces: list[tuple[str, str]], latest: DataFrame, judged: DataFrame | None, run_at: dt.datetime | Column | None
     ) -> DataFrame:
-        if superseded is not None:
-            older = superseded.withColumns({
-                "value_kwh": F.lit(None).cast("double"), "reject_kind": F.lit("duplicates"), "was_missing": F.lit(False),
-            })
-            return curation.rejected_records_from_classified(latest.drop("since").unionByName(older), run_at)
+        if judged is not None:
+            return curation.rejected_records_from_classified(judged, run_at)
         # The same lines, judged again: those that keep their kind keep the instant at which they took it.
         earlier = self.store._live(pieces, "rejects").select("ingest_seq", "reject_kind", F.col("rejected_at").alias("_earlier"))
         rejects = curation.rejected_records_from_classified(latest, run_at).join(earlier, ["ingest_seq", "reject_kind"], "left")
